@@ -1,6 +1,7 @@
 """DuckDB SQL stating what some audit queries return, one ``.sql`` file per
 query, named after it.  The SQL reads the landed tables as views named after
-them; tests compare each query with its SQL."""
+them; tests compare each query with its SQL.  Files starting with ``_`` hold
+a shared sub-query, spliced in where ``{name}`` appears."""
 
 from __future__ import annotations
 
@@ -10,8 +11,15 @@ _HERE = Path(__file__).parent
 
 
 def load() -> dict[str, str]:
-    """Query name -> SQL text of every ``.sql`` file in this folder."""
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    """Query name -> SQL text, with shared sub-queries spliced in."""
+    parts = {p.stem: p.read_text() for p in sorted(_HERE.glob("_*.sql"))}
+    out = {}
+    for p in sorted(_HERE.glob("[!_]*.sql")):
+        text = p.read_text()
+        for name, body in parts.items():
+            text = text.replace("{" + name + "}", body)
+        out[p.stem] = text
+    return out
 
 
 ORACLE_SQL = load()
