@@ -6,23 +6,27 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Largest number of rows a lookup side may have to be broadcast.  Card indexes
 # and file catalogues are far below this; beyond it the join shuffles both
 # sides and adaptive execution splits skewed keys.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only after counting the side and finding it small.
 
-    The count is one cheap job over a small input (a card sheet or a file
-    catalogue).  A side over the bound is returned unhinted, so the planner
-    falls back to a shuffled sort-merge join."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
+    The side is persisted first, so the count (one cheap job over a card
+    sheet or a file catalogue) also computes what the broadcast then ships.
+    A side over the bound is returned unhinted, so the planner falls back to
+    a shuffled sort-merge join, where adaptive execution splits skewed keys."""
+    small = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(small)
+    small.unpersist()
     return df
 
 

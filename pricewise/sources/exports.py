@@ -123,7 +123,10 @@ def clean_lines(promo_lines: DataFrame, workbook_files: DataFrame,
                 .agg(F.min("loaded_at").alias("loaded_at"), first.alias("_r"))
                 .select(*[F.col(c) if c in ("file_id", "row_no", "loaded_at") else F.col(f"_r.{c}").alias(c)
                           for c in wanted]))
-    return lines.select(*wanted).dropDuplicates(["file_id", "row_no"])
+    # Copies of a source row are identical, so a distinct over the pruned
+    # columns keeps one row per source row with a hash aggregate (partial on
+    # the map side) instead of a sort-based first-value aggregate.
+    return lines.select(*wanted).distinct()
 
 
 def ingest_promo_exports(promo_lines: DataFrame, workbook_files: DataFrame) -> DataFrame:
