@@ -50,9 +50,17 @@ def _valid_lines(t: Tables, cols=None, where=None) -> DataFrame:
     return ex.clean_lines(t.promo_lines, t.workbook_files, cols or au.AUDIT_LINE_COLUMNS, where)
 
 
+_CHOSEN: dict[tuple[int, str], au.CardSheet] = {}
+
+
 def _card(t: Tables) -> au.CardSheet:
-    """The default sheet: the usable card sheet covering most lines of the category."""
-    return au.choose_card_sheet(t, category=CATEGORY)
+    """The default sheet: the usable card sheet covering most lines of the
+    category.  Chosen once per session and base path, since the landed
+    tables of a run do not change while it runs."""
+    key = (id(t.spark), t.base_dir)
+    if key not in _CHOSEN:
+        _CHOSEN[key] = au.choose_card_sheet(t, category=CATEGORY)
+    return _CHOSEN[key]
 
 
 def _card_workbook_sheets(t: Tables) -> DataFrame:
@@ -551,3 +559,22 @@ def run_metadata(spark, base_dir):
                            category_filter=CATEGORY, quarter_filter=card.quarter_loose or "",
                            export_source=export.file_name,
                            card_source=f"{card.file_name} / {card.sheet_name}", tolerance=TOLERANCE)
+
+
+# ---------------------------------------------------------------- ingestion reports
+
+def quarantined_exports(spark, base_dir):
+    """Exports held back at ingestion: missing required columns and rows held."""
+    t = _t(spark, base_dir)
+    return ex.quarantined_exports(t.workbook_files, t.promo_lines)
+
+
+def rejected_card_sheets(spark, base_dir):
+    """Sheets of rate-card workbooks that cannot serve as a card, with the reason."""
+    t = _t(spark, base_dir)
+    usable = rc.card_usability(t.card_cells, t.card_sheets, AS_OF_DATE)
+    reason = (F.when(~F.col("has_header"), F.lit("no 'promo group' header in rows and columns 1-29"))
+              .when(~F.col("has_key"), F.lit("no key column"))
+              .when(F.col("usable_rates") == 0, F.lit("no usable rate")))
+    return (_card_workbook_sheets(t).select(*SHEET, "sheet_name").join(usable, SHEET)
+            .filter(~F.col("passed")).select(*SHEET, "sheet_name", reason.alias("reason")))
