@@ -16,8 +16,9 @@ def load() -> dict[str, str]:
     out = {}
     for p in sorted(_HERE.glob("[!_]*.sql")):
         text = p.read_text()
-        for name, body in parts.items():
-            text = text.replace("{" + name + "}", body)
+        while any("{" + name + "}" in text for name in parts):
+            for name, body in parts.items():
+                text = text.replace("{" + name + "}", body)
         out[p.stem] = text
     return out
 
