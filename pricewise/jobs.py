@@ -276,8 +276,8 @@ def marker_price(spark, base_dir):
 
 
 def final_price(spark, base_dir):
-    f = fe.with_features(_valid_lines(_t(spark, base_dir)))
-    return f.select("file_id", "row_no", "listed_only", "description_first", "positive_first")
+    f = au.audit_lines(_t(spark, base_dir), None)
+    return f.select("file_id", "row_no", F.col("listed").alias("listed_only"), "description_first", "positive_first")
 
 
 def coerce_dates(spark, base_dir):
@@ -315,12 +315,12 @@ def quarter_label(spark, base_dir):
 
 
 def promo_features(spark, base_dir):
-    return fe.promo_features(_valid_lines(_t(spark, base_dir)))
+    return au.audit_lines(_t(spark, base_dir), None).select(*fe.FEATURE_COLUMNS)
 
 
 def feature_counts(spark, base_dir):
     t = _t(spark, base_dir)
-    return fe.feature_counts(fe.with_features(_valid_lines(t, where=au.category_scope(CATEGORY))))
+    return fe.feature_counts(au.audit_lines(t, au.category_scope(CATEGORY)))
 
 
 def repeated_landings(spark, base_dir):
@@ -359,7 +359,7 @@ def filter_funnel(spark, base_dir):
 def lookup_by_period(spark, base_dir):
     t = _t(spark, base_dir)
     card = _card(t)
-    lines = fe.with_features(_valid_lines(t))
+    lines = au.audit_lines(t, None)
     j = lines.join(broadcast_if_small(au.period_lookup(card.cells(t))), ["pg_key", "period"], "left")
     return j.select("file_id", "row_no", "rates",
                     F.coalesce(F.size("rates") > 0, F.lit(False)).alias("has_rates"))
@@ -368,7 +368,7 @@ def lookup_by_period(spark, base_dir):
 def tolerance_match(spark, base_dir):
     t = _t(spark, base_dir)
     card = _card(t)
-    lines = fe.with_features(_valid_lines(t))
+    lines = au.audit_lines(t, None)
     j = lines.join(broadcast_if_small(au.period_lookup(card.cells(t))), ["pg_key", "period"], "left")
     return j.select("file_id", "row_no", fc.has_match(F.col("rates"), F.col("listed"), TOLERANCE).alias("matched"))
 
@@ -376,7 +376,7 @@ def tolerance_match(spark, base_dir):
 def lookup_by_mechanic(spark, base_dir):
     t = _t(spark, base_dir)
     card = _card(t)
-    lines = fe.with_features(_valid_lines(t))
+    lines = au.audit_lines(t, None)
     j = lines.join(broadcast_if_small(au.mechanic_lookup(card.cells(t))),
                    ["pg_key", "promo_type", "period"], "left")
     return j.select("file_id", "row_no", "rates")
@@ -386,7 +386,7 @@ def lookup_single_rate(spark, base_dir):
     t = _t(spark, base_dir)
     card = _card(t)
     quarter = au.card_quarter_of(card, t, AS_OF_DATE)
-    lines = fe.with_features(_valid_lines(t))
+    lines = au.audit_lines(t, None)
     lookup = au.single_rate_lookup(card.cells(t), card.sheets(t), AS_OF_DATE)
     j = lines.join(broadcast_if_small(lookup), ["pg_key", "period_elapsed"], "left")
     return j.select("file_id", "row_no", "rate", F.lit(quarter).alias("card_quarter"))
@@ -395,7 +395,7 @@ def lookup_single_rate(spark, base_dir):
 def key_presence(spark, base_dir):
     t = _t(spark, base_dir)
     card = _card(t)
-    lines = fe.with_features(_valid_lines(t))
+    lines = au.audit_lines(t, None)
     j = lines.join(broadcast_if_small(au.manual_lookup(card.cells(t))), "pg_key", "left")
     tokens = F.when(F.col("period").isNotNull(), F.col("rates_by_period")[F.col("period")])
     status = (F.when(F.col("rates_by_period").isNull(), F.lit("NOT FOUND"))

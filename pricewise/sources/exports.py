@@ -103,14 +103,15 @@ def quarantined_exports(workbook_files: DataFrame, promo_lines: DataFrame) -> Da
 
 def clean_lines(promo_lines: DataFrame, workbook_files: DataFrame,
                 columns: list[str] | None = None, where: Column | None = None,
-                earliest_landing: bool = False) -> DataFrame:
+                earliest_landing: bool = False, dedupe: bool = True) -> DataFrame:
     """Distinct source rows of valid exports, with ``listed_price`` resolved.
 
     ``where`` is applied to the landed rows before de-duplication; since the
     copies of a source row are identical, filtering first is equivalent and
     keeps the de-duplication shuffle small, and a filter on a raw column
     reaches the Parquet scan.  ``columns`` prunes what is shuffled.  With
-    ``earliest_landing`` the kept copy is the first one landed."""
+    ``earliest_landing`` the kept copy is the first one landed; with
+    ``dedupe=False`` the caller removes the copies itself, after projecting."""
     lines = promo_lines if where is None else promo_lines.filter(where)
     lines = lines.join(broadcast_if_small(valid_exports(workbook_files)), "file_id")
     lines = lines.withColumn(
@@ -123,6 +124,8 @@ def clean_lines(promo_lines: DataFrame, workbook_files: DataFrame,
                 .agg(F.min("loaded_at").alias("loaded_at"), first.alias("_r"))
                 .select(*[F.col(c) if c in ("file_id", "row_no", "loaded_at") else F.col(f"_r.{c}").alias(c)
                           for c in wanted]))
+    if not dedupe:
+        return lines.select(*wanted)
     # Copies of a source row are identical, so a distinct over the pruned
     # columns keeps one row per source row with a hash aggregate (partial on
     # the map side) instead of a sort-based first-value aggregate.
