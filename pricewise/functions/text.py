@@ -10,9 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Strip leading and trailing white space in the Unicode sense (tabs, no-break
-# spaces and the like), unlike ``trim`` which removes only ASCII spaces.
-_STRIP = r"(?U)^\s+|\s+$"
+# Unicode white space (the White_Space property): tabs and line breaks, the
+# space, next line, no-break space, ogham space, the en quad to hair space
+# range, line and paragraph separators, narrow no-break, medium mathematical
+# and ideographic spaces.  ``strip`` removes these at both ends, where
+# ``trim`` would remove only the ASCII space.
+WHITE_SPACE = ("\t\n\u000b\f\r \u0085\u00a0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
 
 # A plain ASCII decimal: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent.  Anything else ('2F', '99d', '1,299',
@@ -54,7 +58,7 @@ _DAY_MICROS = 86_400_000_000
 
 def strip(c: Column) -> Column:
     """Text with Unicode white space removed at both ends."""
-    return F.regexp_replace(c.cast("string"), _STRIP, "")
+    return F.btrim(c.cast("string"), F.lit(WHITE_SPACE))
 
 
 def ascii_decimal(c: Column) -> Column:

@@ -141,23 +141,14 @@ def _and(*conds: Column | None) -> Column | None:
     return out
 
 
-# Columns the audits need once features are derived.  Raw descriptions and
-# price texts are not among them.
-AUDIT_FEATURE_COLUMNS = ["file_id", "row_no", "sales_org", "category", "customer", "brand",
-                         "promo_type", "desc_price", "marker_price", "listed", "description_first",
-                         "positive_first", "duration_days", "elapsed_days", "period", "period_elapsed",
-                         "quarter", "quarter_us", "pg_key"]
-
-
 def audit_lines(tables: Tables, where: Column | None) -> DataFrame:
     """Distinct in-scope source rows of valid exports with all features.
 
-    Copies of a source row are identical, so the features are derived before
-    the copies are removed: the de-duplication shuffle then carries a few
-    short derived columns instead of descriptions that can run to kilobytes."""
-    raw = clean_lines(tables.promo_lines, tables.workbook_files, AUDIT_LINE_COLUMNS, where,
-                      dedupe=False)
-    return with_features(raw).select(*AUDIT_FEATURE_COLUMNS).distinct()
+    Copies are removed first, on the pruned raw columns, so the regular
+    expressions of the features run once per source row in the parallel
+    stage after the shuffle."""
+    return with_features(clean_lines(tables.promo_lines, tables.workbook_files,
+                                     AUDIT_LINE_COLUMNS, where))
 
 
 def period_lookup(cells: DataFrame) -> DataFrame:
