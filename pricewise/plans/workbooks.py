@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pricewise.plans import audit as au
 from pricewise.sources import catalog as cat
+from pricewise.session import work_dir
 from pricewise.sources import xlsx
 
 # Export header names and the landed column each one fills.
@@ -41,7 +42,8 @@ def land_folder(spark: SparkSession, folder: str, file_ids: DataFrame | None = N
     """Decode a folder's exports and rate cards into landed-table frames.
 
     ``file_ids`` maps ``file_name`` to ``file_id``; without it a file's id is
-    the 64-bit hash of its path."""
+    the 64-bit hash of its path.  The decoded cells are written once under
+    the session's work folder (``spark.checkpoint.dir``)."""
     listing = (spark.read.format("binaryFile").load(folder).select("path", "modificationTime", "length")
                .withColumn("file_name", F.element_at(F.split("path", "/"), -1))
                .filter(cat.is_input_file(F.col("file_name"))))
@@ -50,7 +52,13 @@ def land_folder(spark: SparkSession, folder: str, file_ids: DataFrame | None = N
     else:
         listing = listing.withColumn("file_id", F.xxhash64("path"))
     listing = listing.withColumn("role", cat.file_role(F.col("file_name"), "other"))
-    cells = xlsx.read_workbooks(spark, folder, cat.is_input_file).join(
+    # Decode every workbook once and land its cells as Parquet; every later
+    # step (headers, lines, card, size checks) reads that table instead of
+    # decoding the files again, and the lineage back to the files is cut.
+    staged = work_dir(spark, "workbook-cells")
+    (xlsx.read_workbooks(spark, folder, cat.is_input_file)
+     .write.mode("overwrite").parquet(staged))
+    cells = spark.read.parquet(staged).join(
         listing.select("path", "file_id", "role", "modificationTime"), "path")
     good = cells.filter(F.col("error").isNull())
 
