@@ -554,7 +554,7 @@ def run_metadata(spark, base_dir):
     card = _card(t)
     export = _newest_valid_export(t)
     lines = _valid_lines(t, where=F.col("file_id") == F.lit(export.file_id))
-    scope = au._and(au.category_scope(CATEGORY), au.quarter_scope(card.quarter_loose))
+    scope = au.all_of(au.category_scope(CATEGORY), au.quarter_scope(card.quarter_loose))
     return rp.run_metadata(lines, scope, profile="by_period", generated_at=AS_OF,
                            category_filter=CATEGORY, quarter_filter=card.quarter_loose or "",
                            export_source=export.file_name,

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.functions.cells import cell_first_number, cell_numbers, cell_tokens
-from pricewise.functions.text import PERIODS, QUARTER_STRICT, quarter_label, strip
+from pricewise.functions.text import PERIODS, quarter_from_name, quarter_label, strip
 
 SHEET = ["file_id", "sheet_no"]
 HEADER_KEYWORD = "promo group"
@@ -257,7 +257,6 @@ def corner_text(cells: DataFrame) -> DataFrame:
 def card_quarter(card_sheets: DataFrame, cells: DataFrame, as_of: str) -> DataFrame:
     """Quarter of each sheet under the single-rate rules: the strict quarter in
     the sheet name, else in the corner text, else the quarter of ``as_of``."""
-    from pricewise.functions.text import quarter_from_name
     corner = corner_text(cells)
     sheets = card_sheets.dropDuplicates(SHEET).join(corner, SHEET, "left")
     by_name = quarter_from_name(F.col("sheet_name"), strict=True)
@@ -314,9 +313,3 @@ def card_usability(cells: DataFrame, card_sheets: DataFrame, as_of: str) -> Data
     return out.select(*SHEET, has_header.alias("has_header"), has_key.alias("has_key"),
                       usable.cast("bigint").alias("usable_rates"),
                       (has_header & has_key & (usable > 0)).alias("passed"))
-
-
-def sheet_quarter_strict_parts(name: Column) -> tuple[Column, Column]:
-    """(year, quarter) integers of a strict sheet-name quarter, for ordering."""
-    return (F.regexp_extract(name, QUARTER_STRICT, 2).cast("int"),
-            F.regexp_extract(name, QUARTER_STRICT, 1).cast("int"))

@@ -26,7 +26,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.functions.cells import format_numbers, format_rates, has_match, has_number_match
-from pricewise.functions.text import QUARTER_LOOSE, quarter_bounds, quarter_label, strip
+from pricewise.functions.text import (
+    QUARTER_LOOSE, quarter_bounds, quarter_from_name, quarter_label, strip,
+)
 from pricewise.operators import ratecard as rc
 from pricewise.operators import verdicts as v
 from pricewise.operators.features import with_features
@@ -34,7 +36,6 @@ from pricewise.session import broadcast_if_small
 from pricewise.sources.catalog import is_card_workbook, is_input_file
 from pricewise.sources.exports import clean_lines
 from pricewise.sources.tables import Tables
-from pricewise.functions.text import quarter_from_name
 
 TOLERANCE = 0.5
 DEFAULT_SALES_ORG = "4100"
@@ -133,7 +134,8 @@ def quarter_scope(quarter: str | None) -> Column | None:
     return (s >= F.expr(f"TIMESTAMP_NTZ '{lo} 00:00:00'")) & (s < F.expr(f"TIMESTAMP_NTZ '{hi} 00:00:00'"))
 
 
-def _and(*conds: Column | None) -> Column | None:
+def all_of(*conds: Column | None) -> Column | None:
+    """Conjunction of the given conditions, skipping absent ones."""
     out = None
     for c in conds:
         if c is not None:
@@ -196,7 +198,7 @@ def judge_by_period(lines: DataFrame, lookup: DataFrame, tolerance: float) -> Da
 def audit_by_period(tables: Tables, card: CardSheet, category: str,
                     tolerance: float = TOLERANCE, quarter_filter: bool = True) -> DataFrame:
     """Period rules: listed price against the fixed period columns of one sheet."""
-    where = _and(category_scope(category),
+    where = all_of(category_scope(category),
                  quarter_scope(card.quarter_loose) if quarter_filter else None)
     lines = audit_lines(tables, where)
     return judge_by_period(lines, period_lookup(card.cells(tables)), tolerance).withColumnRenamed(
@@ -206,7 +208,7 @@ def audit_by_period(tables: Tables, card: CardSheet, category: str,
 def audit_by_mechanic(tables: Tables, card: CardSheet, category: str,
                       tolerance: float = TOLERANCE, quarter_filter: bool = True) -> DataFrame:
     """Mechanic rules: description price first, rates per mechanic and period."""
-    where = _and(category_scope(category),
+    where = all_of(category_scope(category),
                  quarter_scope(card.quarter_loose) if quarter_filter else None)
     lines = audit_lines(tables, where)
     j = lines.join(broadcast_if_small(mechanic_lookup(card.cells(tables))),
@@ -261,7 +263,7 @@ def audit_manual(tables: Tables, card: CardSheet, category: str,
                  quarter_filter: bool = True) -> DataFrame:
     """Written procedure: column-B key presence, then exact containment of
     the positive listed price (else the description price)."""
-    where = _and(category_scope(category),
+    where = all_of(category_scope(category),
                  quarter_scope(card.quarter_loose) if quarter_filter else None)
     lines = audit_lines(tables, where).withColumn(
         "_manual_price", F.when(F.col("listed") > 0, F.col("listed")).otherwise(F.col("desc_price")))

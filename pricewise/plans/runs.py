@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from pricewise.functions.text import quarter_from_name
 from pricewise.operators import checks as ck
 from pricewise.operators import ratecard as rc
 from pricewise.operators import summary as sm
@@ -42,7 +43,7 @@ def land_rate_cards(tables: Tables, out_dir: str, as_of: str) -> None:
                                          & ~name.startswith(cat.LOCK_PREFIX)).select("file_id")
     sheets = tables.card_sheets.dropDuplicates(rc.SHEET).join(files, "file_id")
     usable = rc.header_rows(tables.card_cells).filter(F.col("windowed").isNotNull()).select(*rc.SHEET)
-    good = sheets.join(usable, rc.SHEET).withColumn("quarter", au.quarter_from_name(F.col("sheet_name")))
+    good = sheets.join(usable, rc.SHEET).withColumn("quarter", quarter_from_name(F.col("sheet_name")))
     (tables.card_cells.join(good, rc.SHEET)
      .select(*rc.SHEET, "sheet_name", "quarter", "row_no", "col_no", "cell_text", "cell_num")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -101,7 +102,7 @@ def run_audit(spark: SparkSession, tables: Tables, profile: str, card: au.CardSh
         summary = sm.compliance_summary(detail)
     lines = ex.clean_lines(tables.promo_lines, tables.workbook_files, ["category", "instore_start"],
                            None if export_id is None else F.col("file_id") == export_id)
-    scope = au._and(au.category_scope(category), au.quarter_scope(card.quarter_loose))
+    scope = au.all_of(au.category_scope(category), au.quarter_scope(card.quarter_loose))
     meta = rp.run_metadata(lines, scope, profile=profile, generated_at=as_of,
                            category_filter=category, quarter_filter=card.quarter_loose or "",
                            export_source="" if export_id is None else str(export_id),
