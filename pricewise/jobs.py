@@ -71,27 +71,32 @@ def _card_workbook_sheets(t: Tables) -> DataFrame:
 # ---------------------------------------------------------------- cells
 
 def cell_tokens(spark, base_dir):
+    """Every rate cell as ordered number and text tokens (period rules)."""
     return _t(spark, base_dir).card_cells.select(
         *SHEET, "row_no", "col_no", fc.cell_tokens(F.col("cell_text"), F.col("cell_num")).alias("tokens"))
 
 
 def cell_numbers(spark, base_dir):
+    """Every rate cell as the ordered unsigned numbers it holds (mechanic rules)."""
     return _t(spark, base_dir).card_cells.select(
         *SHEET, "row_no", "col_no", fc.cell_numbers(F.col("cell_text")).alias("numbers"))
 
 
 def cell_first_number(spark, base_dir):
+    """Every rate cell as one rate: its value, else the first number unless it says BOGO."""
     return _t(spark, base_dir).card_cells.select(
         *SHEET, "row_no", "col_no", fc.cell_first_number(F.col("cell_text"), F.col("cell_num")).alias("rate"))
 
 
 def format_rates(spark, base_dir):
+    """Every rate cell's tokens printed as the slash-joined text audit outputs show."""
     return _t(spark, base_dir).card_cells.select(
         *SHEET, "row_no", "col_no",
         fc.format_rates(fc.cell_tokens(F.col("cell_text"), F.col("cell_num"))).alias("rate_text"))
 
 
 def column_ordinal(spark, base_dir):
+    """Column number and row number decoded from every cell address."""
     return _t(spark, base_dir).card_cells.select(
         *SHEET, "cell_ref", ft.column_ordinal(F.col("cell_ref")).alias("col"),
         ft.row_ordinal(F.col("cell_ref")).alias("row")).dropDuplicates([*SHEET, "cell_ref"])
@@ -100,36 +105,44 @@ def column_ordinal(spark, base_dir):
 # ---------------------------------------------------------------- card shape
 
 def detect_header_row(spark, base_dir):
+    """Header row of every sheet, within rows and columns 1-29 and anywhere."""
     return rc.header_rows(_t(spark, base_dir).card_cells)
 
 
 def locate_columns(spark, base_dir):
+    """Key, period and rate columns of every sheet, as each rule profile finds them."""
     return rc.locate_columns(_t(spark, base_dir).card_cells)
 
 
 def card_rows(spark, base_dir):
+    """Keyed data rows below the header of every sheet."""
     return rc.card_rows(_t(spark, base_dir).card_cells)
 
 
 def scope_row_period(spark, base_dir):
+    """Which standard periods each keyed card row may feed, from its Period cell."""
     return rc.scope_row_period(_t(spark, base_dir).card_cells)
 
 
 def last_row_wins(spark, base_dir):
+    """Bottom row of every product-group key on a sheet, with how many rows carry it."""
     return rc.last_row_wins(_t(spark, base_dir).card_cells).select(
         *SHEET, "product_group", "row_no", "rows")
 
 
 def card_key_counts(spark, base_dir):
+    """Keyed rows, distinct keys and repeated keys of every sheet with a header."""
     return rc.card_key_counts(_t(spark, base_dir).card_cells)
 
 
 def card_quarter(spark, base_dir):
+    """Quarter of every rate-card sheet from its name, its corner text or the run date."""
     t = _t(spark, base_dir)
     return rc.card_quarter(_card_workbook_sheets(t), t.card_cells, AS_OF_DATE)
 
 
 def check_card_usable(spark, base_dir):
+    """Whether every rate-card sheet has a header, a key column and usable rates."""
     t = _t(spark, base_dir)
     keep = _card_workbook_sheets(t).select(*SHEET)
     return rc.card_usability(t.card_cells, t.card_sheets, AS_OF_DATE).join(keep, SHEET)
@@ -143,6 +156,7 @@ def _require_card(t: Tables, card: au.CardSheet) -> None:
 
 
 def build_rate_index_by_period(spark, base_dir):
+    """Allowed rate tokens per product group and period of the default sheet."""
     t = _t(spark, base_dir)
     card = _card(t)
     _require_card(t, card)
@@ -150,6 +164,7 @@ def build_rate_index_by_period(spark, base_dir):
 
 
 def build_rate_index_by_mechanic(spark, base_dir):
+    """Numeric rates per product group, mechanic and period of the default sheet."""
     t = _t(spark, base_dir)
     card = _card(t)
     _require_card(t, card)
@@ -157,6 +172,7 @@ def build_rate_index_by_mechanic(spark, base_dir):
 
 
 def build_rate_lookup_by_header(spark, base_dir):
+    """Single-rate records of the default sheet, columns found by header text."""
     t = _t(spark, base_dir)
     card = _card(t)
     out = rc.rate_lookup_by_header(card.cells(t), card.sheets(t), AS_OF_DATE).select(
@@ -167,6 +183,7 @@ def build_rate_lookup_by_header(spark, base_dir):
 
 
 def card_change_between_quarters(spark, base_dir):
+    """Product groups whose allowed rates changed from one quarter sheet to the next."""
     t = _t(spark, base_dir)
     name = F.col("sheet_name")
     sheets = (_card_workbook_sheets(t)
@@ -203,46 +220,56 @@ def _default_folder(t: Tables) -> str:
 
 
 def workbook_discovery(spark, base_dir):
+    """Spreadsheets of the newest export's folder, tagged export or card, newest first."""
     t = _t(spark, base_dir)
     return cat.workbook_discovery(t.workbook_files, _default_folder(t))
 
 
 def catalog_workbooks(spark, base_dir):
+    """Every sheet of every usable workbook with its file role and quarters."""
     t = _t(spark, base_dir)
     return cat.catalog_workbooks(t.workbook_files, t.card_sheets)
 
 
 def sheet_catalog(spark, base_dir):
+    """Every sheet with the quarter its name carries under the strict reading."""
     return cat.sheet_catalog(_t(spark, base_dir).card_sheets)
 
 
 def quarter_from_name(spark, base_dir):
+    """Each distinct sheet name with its loose and strict quarter."""
     return cat.quarter_from_names(_t(spark, base_dir).card_sheets)
 
 
 def latest_card(spark, base_dir):
+    """In every rate-card workbook, the sheet naming the latest quarter."""
     t = _t(spark, base_dir)
     return cat.latest_card(t.workbook_files, t.card_sheets)
 
 
 def alias_columns(spark, base_dir):
+    """Every export header after resolving the price alias."""
     return ex.alias_columns(_t(spark, base_dir).workbook_files)
 
 
 def require_columns(spark, base_dir):
+    """Required names every export header misses after aliasing."""
     return ex.require_columns(_t(spark, base_dir).workbook_files)
 
 
 def drop_noise_columns(spark, base_dir):
+    """Header names an audit output drops, and those it keeps, per export."""
     return ex.drop_noise_columns(_t(spark, base_dir).workbook_files)
 
 
 def ingest_promo_exports(spark, base_dir):
+    """Clean table of export lines: valid exports, one row per source row."""
     t = _t(spark, base_dir)
     return ex.ingest_promo_exports(t.promo_lines, t.workbook_files)
 
 
 def ingest_rate_cards(spark, base_dir):
+    """Cells of every usable rate-card sheet with its name and quarter."""
     t = _t(spark, base_dir)
     name = F.col("file_name")
     files = t.workbook_files.filter(cat.is_card_workbook(name) & cat.is_spreadsheet(name)
@@ -257,11 +284,13 @@ def ingest_rate_cards(spark, base_dir):
 # ---------------------------------------------------------------- line features
 
 def promo_type(spark, base_dir):
+    """Mechanic of every landed line from its description."""
     d = _distinct_landed(_t(spark, base_dir), ["description"])
     return d.select("file_id", "row_no", ft.promo_type(F.col("description")).alias("promo_type"))
 
 
 def description_price(spark, base_dir):
+    """Decimal price written in every landed line's description."""
     d = _distinct_landed(_t(spark, base_dir), ["description"]).withColumn(
         "promo_type", ft.promo_type(F.col("description")))
     return d.select("file_id", "row_no", "promo_type",
@@ -269,6 +298,7 @@ def description_price(spark, base_dir):
 
 
 def marker_price(spark, base_dir):
+    """Whole-number price after the '_LAKSUE' or '_PO' marker of every landed line."""
     d = _distinct_landed(_t(spark, base_dir), ["description"]).withColumn(
         "promo_type", ft.promo_type(F.col("description")))
     return d.select("file_id", "row_no", "promo_type",
@@ -276,11 +306,13 @@ def marker_price(spark, base_dir):
 
 
 def final_price(spark, base_dir):
+    """The judged price of every valid line under the three price policies."""
     f = au.audit_lines(_t(spark, base_dir), None)
     return f.select("file_id", "row_no", F.col("listed").alias("listed_only"), "description_first", "positive_first")
 
 
 def coerce_dates(spark, base_dir):
+    """Start and end of every landed line as dates and as wall-clock timestamps."""
     d = _distinct_landed(_t(spark, base_dir), ["instore_start", "instore_end"])
     return d.select("file_id", "row_no",
                     F.to_date("instore_start").alias("start_date"), F.to_date("instore_end").alias("end_date"),
@@ -289,18 +321,21 @@ def coerce_dates(spark, base_dir):
 
 
 def duration_days(spark, base_dir):
+    """Promotion length of every landed line in calendar days."""
     d = _distinct_landed(_t(spark, base_dir), ["instore_start", "instore_end"])
     return d.select("file_id", "row_no",
                     ft.duration_days(F.col("instore_start"), F.col("instore_end")).alias("days"))
 
 
 def elapsed_days(spark, base_dir):
+    """Promotion length of every landed line in whole elapsed days."""
     d = _distinct_landed(_t(spark, base_dir), ["instore_start", "instore_end"])
     return d.select("file_id", "row_no",
                     ft.elapsed_days(F.col("instore_start"), F.col("instore_end")).alias("days"))
 
 
 def nearest_period(spark, base_dir):
+    """Standard period of every landed line, from both length measures."""
     d = _distinct_landed(_t(spark, base_dir), ["instore_start", "instore_end"])
     s, e = F.col("instore_start"), F.col("instore_end")
     return d.select("file_id", "row_no", ft.nearest_period(ft.duration_days(s, e)).alias("period"),
@@ -308,6 +343,7 @@ def nearest_period(spark, base_dir):
 
 
 def quarter_label(spark, base_dir):
+    """Start quarter of every landed line in both label styles."""
     d = _distinct_landed(_t(spark, base_dir), ["instore_start"])
     s = F.col("instore_start")
     return d.select("file_id", "row_no", ft.quarter_label(s).alias("spaced"),
@@ -315,28 +351,34 @@ def quarter_label(spark, base_dir):
 
 
 def promo_features(spark, base_dir):
+    """All derived audit features of every valid line."""
     return au.audit_lines(_t(spark, base_dir), None).select(*fe.FEATURE_COLUMNS)
 
 
 def feature_counts(spark, base_dir):
+    """Lines of the category per mechanic and per period."""
     t = _t(spark, base_dir)
     return fe.feature_counts(au.audit_lines(t, au.category_scope(CATEGORY)))
 
 
 def repeated_landings(spark, base_dir):
+    """Per export: rows landed, source rows, rows landed twice and extra copies."""
     return sm.repeated_landings(_t(spark, base_dir).promo_lines)
 
 
 def late_landings(spark, base_dir):
+    """Source rows that landed more than two days after their export began landing."""
     return sm.late_landings(_t(spark, base_dir).promo_lines, LATE_LAG_DAYS)
 
 
 def approx_product_groups_per_customer(spark, base_dir):
+    """Lines and an estimate of distinct product groups per customer."""
     return sm.approx_product_groups_per_customer(
         _distinct_landed(_t(spark, base_dir), ["customer", "product_group"]))
 
 
 def customer_group(spark, base_dir):
+    """Every landed line with the rate-card group of its customer."""
     t = _t(spark, base_dir)
     lines = _distinct_landed(t, ["customer"])
     groups = t.customer_groups.select("customer", "rc_group").dropDuplicates()
@@ -345,6 +387,7 @@ def customer_group(spark, base_dir):
 
 
 def filter_funnel(spark, base_dir):
+    """Lines before and after the category, quarter and sales-organisation filters."""
     t = _t(spark, base_dir)
     card = _card(t)
     try:
@@ -357,6 +400,7 @@ def filter_funnel(spark, base_dir):
 # ---------------------------------------------------------------- lookups
 
 def lookup_by_period(spark, base_dir):
+    """Every valid line with the rate tokens of its product group and period."""
     t = _t(spark, base_dir)
     card = _card(t)
     lines = au.audit_lines(t, None)
@@ -366,6 +410,7 @@ def lookup_by_period(spark, base_dir):
 
 
 def tolerance_match(spark, base_dir):
+    """Whether some rate of every valid line lies within the tolerance of its price."""
     t = _t(spark, base_dir)
     card = _card(t)
     lines = au.audit_lines(t, None)
@@ -374,6 +419,7 @@ def tolerance_match(spark, base_dir):
 
 
 def lookup_by_mechanic(spark, base_dir):
+    """Every valid line with the numeric rates of its group, mechanic and period."""
     t = _t(spark, base_dir)
     card = _card(t)
     lines = au.audit_lines(t, None)
@@ -383,6 +429,7 @@ def lookup_by_mechanic(spark, base_dir):
 
 
 def lookup_single_rate(spark, base_dir):
+    """Every valid line joined to all single-rate records of its group and period."""
     t = _t(spark, base_dir)
     card = _card(t)
     quarter = au.card_quarter_of(card, t, AS_OF_DATE)
@@ -393,6 +440,7 @@ def lookup_single_rate(spark, base_dir):
 
 
 def key_presence(spark, base_dir):
+    """Whether every valid line's product group is on the card, with or without rates."""
     t = _t(spark, base_dir)
     card = _card(t)
     lines = au.audit_lines(t, None)
@@ -405,6 +453,7 @@ def key_presence(spark, base_dir):
 
 
 def uncovered_product_groups(spark, base_dir):
+    """Product groups promoted in exports that the default sheet does not carry."""
     t = _t(spark, base_dir)
     card = _card(t)
     keys, _ = rc.manual_index(card.cells(t))
@@ -438,19 +487,23 @@ def _single_detail(spark, base_dir) -> DataFrame:
 
 
 def audit_by_period(spark, base_dir):
+    """Period-rule audit detail of the category against the default sheet."""
     return _period_detail(spark, base_dir).select(*PERIOD_DETAIL)
 
 
 def audit_by_mechanic(spark, base_dir):
+    """Mechanic-rule audit detail of the category against the default sheet."""
     t = _t(spark, base_dir)
     return au.audit_by_mechanic(t, _card(t), CATEGORY, TOLERANCE).select(*MECHANIC_DETAIL)
 
 
 def audit_single_rate(spark, base_dir):
+    """Single-rate audit detail of the sales organisation against the default sheet."""
     return _single_detail(spark, base_dir).select(*SINGLE_DETAIL)
 
 
 def audit_manual(spark, base_dir):
+    """Written-procedure audit detail of the category against the default sheet."""
     t = _t(spark, base_dir)
     return au.audit_manual(t, _card(t), CATEGORY).select(*PERIOD_DETAIL)
 
@@ -465,12 +518,14 @@ def _all_quarters_detail(spark, base_dir) -> DataFrame:
 
 
 def audit_all_quarters(spark, base_dir):
+    """Period-rule audit of every category line against its own quarter's sheet."""
     return _all_quarters_detail(spark, base_dir).select(
         "file_id", "row_no", "card_sheet", "quarter_year", "period", "final_rsp", "rate_number",
         "justification")
 
 
 def profile_disagreement(spark, base_dir):
+    """Lines on which the four rule profiles give different verdicts."""
     t = _t(spark, base_dir)
     return au.profile_disagreement(t, _card(t), CATEGORY, AS_OF_DATE, TOLERANCE)
 
@@ -478,31 +533,38 @@ def profile_disagreement(spark, base_dir):
 # ---------------------------------------------------------------- summaries
 
 def compliance_summary(spark, base_dir):
+    """Verdict counts and compliance rate per customer, brand and period."""
     return sm.compliance_summary(_period_detail(spark, base_dir))
 
 
 def compliance_percent_summary(spark, base_dir):
+    """Five-verdict counts and comply percent per group of the single-rate audit."""
     return sm.compliance_percent_summary(_single_detail(spark, base_dir))
 
 
 def verdict_counts(spark, base_dir):
+    """Rows per verdict of the single-rate audit."""
     return sm.verdict_counts(_single_detail(spark, base_dir))
 
 
 def verdict_breakdown(spark, base_dir):
+    """Count, share and relative size of every verdict of the period audit."""
     return sm.verdict_breakdown(_period_detail(spark, base_dir))
 
 
 def verdict_drilldown(spark, base_dir):
+    """Period-audit lines that did not comply or had no rate card, for follow-up."""
     return sm.verdict_drilldown(_period_detail(spark, base_dir), DRILLDOWN_VERDICTS).select(
         "file_id", "row_no", "customer", "brand", "justification")
 
 
 def price_gap_quantiles(spark, base_dir):
+    """Approximate quartiles of how far non-complying prices sit from a rate."""
     return sm.price_gap_quantiles(_period_detail(spark, base_dir))
 
 
 def customer_group_compliance(spark, base_dir):
+    """Comply count, total and rate per customer group and period."""
     t = _t(spark, base_dir)
     groups = t.customer_groups.select("customer", "rc_group").dropDuplicates()
     detail = _period_detail(spark, base_dir)
@@ -510,24 +572,29 @@ def customer_group_compliance(spark, base_dir):
 
 
 def compliance_trend_by_quarter(spark, base_dir):
+    """Comply rate per customer and quarter, and its change from the last quarter."""
     return sm.compliance_trend_by_quarter(_all_quarters_detail(spark, base_dir))
 
 
 # ---------------------------------------------------------------- checks and runs
 
 def check_card_coverage(spark, base_dir):
+    """Check: under 95% of single-rate lines lack a rate card."""
     return ck.check_card_coverage(_single_detail(spark, base_dir))
 
 
 def check_bogo_unpriced(spark, base_dir):
+    """Check: no BOGO line carries a description price."""
     return ck.check_bogo_unpriced(_single_detail(spark, base_dir))
 
 
 def check_extraction_rate(spark, base_dir):
+    """Check: over 80% of PO, 2F1 and LAKSUE lines yield a description price."""
     return ck.check_extraction_rate(_single_detail(spark, base_dir))
 
 
 def check_scope(spark, base_dir):
+    """Check: the single-rate lines belong only to the configured sales organisation."""
     return ck.check_scope(_single_detail(spark, base_dir), SALES_ORG)
 
 
@@ -550,6 +617,7 @@ def _newest_valid_export(t: Tables):
 
 
 def run_metadata(spark, base_dir):
+    """One row describing a period-audit run of the newest valid export."""
     t = _t(spark, base_dir)
     card = _card(t)
     export = _newest_valid_export(t)
