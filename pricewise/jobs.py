@@ -646,3 +646,34 @@ def rejected_card_sheets(spark, base_dir):
               .when(F.col("usable_rates") == 0, F.lit("no usable rate")))
     return (_card_workbook_sheets(t).select(*SHEET, "sheet_name").join(usable, SHEET)
             .filter(~F.col("passed")).select(*SHEET, "sheet_name", reason.alias("reason")))
+
+
+# ---------------------------------------------------------------- further reports
+
+def mechanic_compliance_summary(spark, base_dir):
+    """Verdict counts and compliance rate per customer, brand and period of the
+    mechanic-rule audit, to compare the profiles group by group."""
+    t = _t(spark, base_dir)
+    return sm.compliance_summary(au.audit_by_mechanic(t, _card(t), CATEGORY, TOLERANCE))
+
+
+def card_coverage_by_quarter(spark, base_dir):
+    """Per usable rate-card sheet with a quarter: product groups promoted in
+    that quarter, how many of them the sheet carries, and the share."""
+    t = _t(spark, base_dir)
+    name = F.col("sheet_name")
+    usable = rc.header_rows(t.card_cells).filter(F.col("windowed").isNotNull()).select(*SHEET)
+    sheets = (_card_workbook_sheets(t).join(usable, SHEET)
+              .select(*SHEET, ft.quarter_from_name(name).alias("quarter"))
+              .filter(F.col("quarter").isNotNull()))
+    keys = rc.card_rows(t.card_cells).select(*SHEET, F.col("product_group").alias("pg_key")).distinct()
+    promoted = (_valid_lines(t, ["product_group", "instore_start"])
+                .select(ft.quarter_label(F.col("instore_start")).alias("quarter"),
+                        ft.strip(F.col("product_group")).alias("pg_key"))
+                .filter(F.col("quarter").isNotNull() & F.col("pg_key").isNotNull()).distinct())
+    pairs = (promoted.join(broadcast_if_small(sheets), "quarter")
+             .join(keys.withColumn("_carried", F.lit(True)), [*SHEET, "pg_key"], "left"))
+    return (pairs.groupBy(*SHEET, "quarter").agg(
+        F.count(F.lit(1)).alias("groups_promoted"),
+        F.count_if(F.col("_carried").isNotNull()).cast("bigint").alias("groups_carried"))
+        .withColumn("share", F.col("groups_carried") / F.col("groups_promoted")))
