@@ -404,7 +404,7 @@ def lookup_by_period(spark, base_dir):
     t = _t(spark, base_dir)
     card = _card(t)
     lines = au.audit_lines(t, None)
-    j = lines.join(broadcast_if_small(au.period_lookup(card.cells(t))), ["pg_key", "period"], "left")
+    j = lines.join(card.broadcast(au.period_lookup(card.cells(t))), ["pg_key", "period"], "left")
     return j.select("file_id", "row_no", "rates",
                     F.coalesce(F.size("rates") > 0, F.lit(False)).alias("has_rates"))
 
@@ -414,7 +414,7 @@ def tolerance_match(spark, base_dir):
     t = _t(spark, base_dir)
     card = _card(t)
     lines = au.audit_lines(t, None)
-    j = lines.join(broadcast_if_small(au.period_lookup(card.cells(t))), ["pg_key", "period"], "left")
+    j = lines.join(card.broadcast(au.period_lookup(card.cells(t))), ["pg_key", "period"], "left")
     return j.select("file_id", "row_no", fc.has_match(F.col("rates"), F.col("listed"), TOLERANCE).alias("matched"))
 
 
@@ -423,7 +423,7 @@ def lookup_by_mechanic(spark, base_dir):
     t = _t(spark, base_dir)
     card = _card(t)
     lines = au.audit_lines(t, None)
-    j = lines.join(broadcast_if_small(au.mechanic_lookup(card.cells(t))),
+    j = lines.join(card.broadcast(au.mechanic_lookup(card.cells(t))),
                    ["pg_key", "promo_type", "period"], "left")
     return j.select("file_id", "row_no", "rates")
 
@@ -435,7 +435,7 @@ def lookup_single_rate(spark, base_dir):
     quarter = au.card_quarter_of(card, t, AS_OF_DATE)
     lines = au.audit_lines(t, None)
     lookup = au.single_rate_lookup(card.cells(t), card.sheets(t), AS_OF_DATE)
-    j = lines.join(broadcast_if_small(lookup), ["pg_key", "period_elapsed"], "left")
+    j = lines.join(card.broadcast(lookup), ["pg_key", "period_elapsed"], "left")
     return j.select("file_id", "row_no", "rate", F.lit(quarter).alias("card_quarter"))
 
 
@@ -444,7 +444,7 @@ def key_presence(spark, base_dir):
     t = _t(spark, base_dir)
     card = _card(t)
     lines = au.audit_lines(t, None)
-    j = lines.join(broadcast_if_small(au.manual_lookup(card.cells(t))), "pg_key", "left")
+    j = lines.join(card.broadcast(au.manual_lookup(card.cells(t))), "pg_key", "left")
     tokens = F.when(F.col("period").isNotNull(), F.col("rates_by_period")[F.col("period")])
     status = (F.when(F.col("rates_by_period").isNull(), F.lit("NOT FOUND"))
               .when(F.coalesce(F.size(tokens) > 0, F.lit(False)), F.lit("RATES"))
@@ -460,7 +460,7 @@ def uncovered_product_groups(spark, base_dir):
     keys = keys.select(F.col("product_group").alias("pg_key")).distinct()
     lines = (_valid_lines(t, ["customer", "product_group", "instore_start"])
              .withColumn("pg_key", ft.strip(F.col("product_group"))).filter(F.col("pg_key").isNotNull()))
-    return (lines.join(broadcast_if_small(keys), "pg_key", "left_anti")
+    return (lines.join(card.broadcast(keys), "pg_key", "left_anti")
             .groupBy(F.col("pg_key").alias("product_group"))
             .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("customer").alias("customers"),
                  F.min("instore_start").alias("first_start")))

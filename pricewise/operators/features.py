@@ -29,23 +29,30 @@ def with_features(lines: DataFrame) -> DataFrame:
     ('' when unknown), ``quarter`` ('Q3 2026'), ``quarter_us`` ('Q3_2026'),
     ``start_date``, ``end_date`` and the stripped key ``pg_key``."""
     d, s, e = F.col("description"), F.col("instore_start"), F.col("instore_end")
-    return (lines
-            .withColumn("promo_type", promo_type(d))
-            .withColumn("desc_price", description_price(d, F.col("promo_type")))
-            .withColumn("marker_price", marker_price(d, F.col("promo_type")))
-            .withColumn("listed", ascii_decimal(F.col("listed_price")))
-            .withColumn("listed_only", F.col("listed"))
-            .withColumn("description_first", F.coalesce(F.col("desc_price"), F.col("listed")))
-            .withColumn("positive_first", positive_or(F.col("listed"), F.col("marker_price")))
-            .withColumn("duration_days", duration_days(s, e))
-            .withColumn("elapsed_days", elapsed_days(s, e))
-            .withColumn("period", nearest_period(F.col("duration_days")))
-            .withColumn("period_elapsed", F.coalesce(nearest_period(F.col("elapsed_days")), F.lit("")))
-            .withColumn("quarter", quarter_label(s))
-            .withColumn("quarter_us", quarter_label(s, "_"))
-            .withColumn("start_date", F.to_date(s))
-            .withColumn("end_date", F.to_date(e))
-            .withColumn("pg_key", strip(F.col("product_group"))))
+    # Three projections, one per dependency level, so the plan is analysed
+    # three times rather than once per column.
+    base = lines.withColumns({
+        "promo_type": promo_type(d),
+        "listed": ascii_decimal(F.col("listed_price")),
+        "duration_days": duration_days(s, e),
+        "elapsed_days": elapsed_days(s, e),
+        "quarter": quarter_label(s),
+        "quarter_us": quarter_label(s, "_"),
+        "start_date": F.to_date(s),
+        "end_date": F.to_date(e),
+        "pg_key": strip(F.col("product_group")),
+    })
+    derived = base.withColumns({
+        "desc_price": description_price(d, F.col("promo_type")),
+        "marker_price": marker_price(d, F.col("promo_type")),
+        "listed_only": F.col("listed"),
+        "period": nearest_period(F.col("duration_days")),
+        "period_elapsed": F.coalesce(nearest_period(F.col("elapsed_days")), F.lit("")),
+    })
+    return derived.withColumns({
+        "description_first": F.coalesce(F.col("desc_price"), F.col("listed")),
+        "positive_first": positive_or(F.col("listed"), F.col("marker_price")),
+    })
 
 
 FEATURE_COLUMNS = ["file_id", "row_no", "promo_type", "desc_price", "marker_price", "listed",

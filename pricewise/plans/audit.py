@@ -32,7 +32,7 @@ from pricewise.functions.text import (
 from pricewise.operators import ratecard as rc
 from pricewise.operators import verdicts as v
 from pricewise.operators.features import with_features
-from pricewise.session import broadcast_if_small
+from pricewise.session import BROADCAST_MAX_ROWS, broadcast_if_small
 from pricewise.sources.catalog import is_card_workbook, is_input_file
 from pricewise.sources.exports import clean_lines
 from pricewise.sources.tables import Tables
@@ -45,9 +45,17 @@ AUDIT_LINE_COLUMNS = ["file_id", "row_no", "sales_org", "category", "customer",
                       "listed_price"]
 
 
+# A lookup built from one card sheet has at most this many rows per cell of
+# the sheet (a keyed row feeds at most four periods under two mechanics).
+LOOKUP_ROWS_PER_CELL = 8
+# Largest total cell text of a sheet whose lookups are broadcast.
+BROADCAST_MAX_TEXT_BYTES = 256 * 1024 * 1024
+
+
 @dataclass(frozen=True)
 class CardSheet:
-    """One rate-card sheet chosen for an audit."""
+    """One rate-card sheet chosen for an audit, with the size of its cells
+    and the quarter its name or top-left corner states (single-rate rules)."""
 
     file_id: int
     sheet_no: int
@@ -55,6 +63,9 @@ class CardSheet:
     sheet_name: str
     quarter_loose: str | None
     quarter_strict: str | None
+    cell_count: int = 0
+    text_bytes: int = 0
+    stated_quarter: str | None = None
 
     def cells(self, tables: Tables) -> DataFrame:
         """The sheet's cells; the two equalities reach the Parquet scan."""
@@ -65,19 +76,36 @@ class CardSheet:
         return tables.card_sheets.filter(
             (F.col("file_id") == F.lit(self.file_id)) & (F.col("sheet_no") == F.lit(self.sheet_no)))
 
+    def broadcast(self, lookup: DataFrame) -> DataFrame:
+        """Hint a broadcast of a lookup built from this sheet when the sheet's
+        measured size bounds it: rows by ``LOOKUP_ROWS_PER_CELL`` per cell,
+        bytes by the sheet's cell text.  A larger card is joined by shuffle."""
+        small = (self.cell_count * LOOKUP_ROWS_PER_CELL <= BROADCAST_MAX_ROWS
+                 and self.text_bytes <= BROADCAST_MAX_TEXT_BYTES)
+        return F.broadcast(lookup) if small else lookup
+
 
 def card_sheet_candidates(tables: Tables) -> DataFrame:
     """Sheets of rate-card workbooks whose header can be found, with their
-    quarters, latest loose quarter first."""
+    quarters and cell sizes, latest loose quarter first.  One aggregation
+    over the cells gives the header rows and sizes together."""
     files = tables.workbook_files.filter(
         is_input_file(F.col("file_name")) & is_card_workbook(F.col("file_name"))
     ).select("file_id", "file_name")
-    headers = rc.header_rows(tables.card_cells).filter(F.col("windowed").isNotNull()).select(*rc.SHEET)
+    cells = tables.card_cells
+    stats = (rc.header_rows(cells).filter(F.col("windowed").isNotNull()).select(*rc.SHEET)
+             .join(cells.groupBy(*rc.SHEET).agg(
+                 F.count(F.lit(1)).alias("cell_count"),
+                 F.coalesce(F.sum(F.length("cell_text")), F.lit(0)).alias("text_bytes")), rc.SHEET)
+             .join(rc.corner_text(cells), rc.SHEET, "left"))
     name = F.col("sheet_name")
-    return (tables.card_sheets.dropDuplicates(rc.SHEET).join(files, "file_id").join(headers, rc.SHEET)
+    stated = F.coalesce(quarter_from_name(name, strict=True),
+                        quarter_from_name(F.coalesce(F.col("corner"), F.lit("")), strict=True))
+    return (tables.card_sheets.dropDuplicates(rc.SHEET).join(files, "file_id").join(stats, rc.SHEET)
             .select("file_id", "sheet_no", "file_name", "sheet_name",
                     quarter_from_name(name).alias("quarter_loose"),
                     quarter_from_name(name, strict=True).alias("quarter_strict"),
+                    "cell_count", "text_bytes", stated.alias("stated_quarter"),
                     F.regexp_extract(name, QUARTER_LOOSE, 2).alias("_y"),
                     F.regexp_extract(name, QUARTER_LOOSE, 1).alias("_q"))
             .orderBy(F.col("quarter_loose").isNull(), F.desc("_y"), F.desc("_q"),
@@ -108,7 +136,8 @@ def choose_card_sheet(tables: Tables, file_id: int | None = None,
     if row is None:
         raise ValueError("no rate-card sheet with a findable header")
     return CardSheet(row.file_id, row.sheet_no, row.file_name, row.sheet_name,
-                     row.quarter_loose, row.quarter_strict)
+                     row.quarter_loose, row.quarter_strict, int(row.cell_count),
+                     int(row.text_bytes), row.stated_quarter)
 
 
 def category_scope(category: str) -> Column:
@@ -180,13 +209,18 @@ def single_rate_lookup(cells: DataFrame, sheets: DataFrame, as_of: str) -> DataF
 
 
 def card_quarter_of(card: CardSheet, tables: Tables, as_of: str) -> str:
-    """Quarter of the chosen sheet under the single-rate rules (one row)."""
-    return rc.card_quarter(card.sheets(tables), card.cells(tables), as_of).first().quarter
+    """Quarter of the chosen sheet under the single-rate rules: the one its
+    name or corner states, else the calendar quarter of ``as_of``."""
+    if card.stated_quarter:
+        return card.stated_quarter
+    year, month = int(as_of[:4]), int(as_of[5:7])
+    return f"Q{(month - 1) // 3 + 1}_{year}"
 
 
 def judge_by_period(lines: DataFrame, lookup: DataFrame, tolerance: float) -> DataFrame:
-    """Attach the period index and the four-way verdict to featured lines."""
-    j = lines.join(broadcast_if_small(lookup), ["pg_key", "period"], "left")
+    """Attach the period index and the four-way verdict to featured lines.
+    ``lookup`` carries its own broadcast hint where its size is bounded."""
+    j = lines.join(lookup, ["pg_key", "period"], "left")
     final = F.col("listed")
     rate_number = format_rates(F.col("rates"))
     return (j.withColumn("final_rsp", final)
@@ -201,7 +235,7 @@ def audit_by_period(tables: Tables, card: CardSheet, category: str,
     where = all_of(category_scope(category),
                  quarter_scope(card.quarter_loose) if quarter_filter else None)
     lines = audit_lines(tables, where)
-    return judge_by_period(lines, period_lookup(card.cells(tables)), tolerance).withColumnRenamed(
+    return judge_by_period(lines, card.broadcast(period_lookup(card.cells(tables))), tolerance).withColumnRenamed(
         "quarter", "quarter_year")
 
 
@@ -211,7 +245,7 @@ def audit_by_mechanic(tables: Tables, card: CardSheet, category: str,
     where = all_of(category_scope(category),
                  quarter_scope(card.quarter_loose) if quarter_filter else None)
     lines = audit_lines(tables, where)
-    j = lines.join(broadcast_if_small(mechanic_lookup(card.cells(tables))),
+    j = lines.join(card.broadcast(mechanic_lookup(card.cells(tables))),
                    ["pg_key", "promo_type", "period"], "left")
     final = F.col("description_first")
     rate_number = format_numbers(F.col("rates"))
@@ -232,7 +266,7 @@ def audit_single_rate(tables: Tables, card: CardSheet, as_of: str,
     lines = audit_lines(tables, sales_org_scope(sales_org) if sales_org is not None else None)
     quarter = card_quarter_of(card, tables, as_of)
     lookup = single_rate_lookup(card.cells(tables), card.sheets(tables), as_of)
-    j = lines.join(broadcast_if_small(lookup), ["pg_key", "period_elapsed"], "left")
+    j = lines.join(card.broadcast(lookup), ["pg_key", "period_elapsed"], "left")
     final = F.col("positive_first")
     return (j.withColumn("promo_type", F.coalesce(F.col("promo_type"), F.lit("")))
             .withColumn("promotion_price", F.col("marker_price"))
@@ -248,7 +282,7 @@ def audit_single_rate(tables: Tables, card: CardSheet, as_of: str,
 
 
 def judge_manual(lines: DataFrame, lookup: DataFrame) -> DataFrame:
-    j = lines.join(broadcast_if_small(lookup), "pg_key", "left")
+    j = lines.join(lookup, "pg_key", "left")
     tokens = F.when(F.col("period").isNotNull(), F.col("rates_by_period")[F.col("period")])
     final = F.col("_manual_price")
     contains = F.coalesce(F.exists(tokens, lambda t: F.coalesce(t["num"] == final, F.lit(False))),
@@ -267,7 +301,7 @@ def audit_manual(tables: Tables, card: CardSheet, category: str,
                  quarter_scope(card.quarter_loose) if quarter_filter else None)
     lines = audit_lines(tables, where).withColumn(
         "_manual_price", F.when(F.col("listed") > 0, F.col("listed")).otherwise(F.col("desc_price")))
-    return (judge_manual(lines, manual_lookup(card.cells(tables)))
+    return (judge_manual(lines, card.broadcast(manual_lookup(card.cells(tables))))
             .withColumn("final_rsp", F.col("_manual_price"))
             .withColumnRenamed("quarter", "quarter_year"))
 
@@ -303,13 +337,13 @@ def profile_disagreement(tables: Tables, card: CardSheet, category: str, as_of:
     cells = card.cells(tables)
     lines = audit_lines(tables, None).withColumn("_in_cat", F.coalesce(category_scope(category), F.lit(False)))
     # period rules
-    a = lines.join(broadcast_if_small(period_lookup(cells).withColumnRenamed("rates", "rates_a")),
+    a = lines.join(card.broadcast(period_lookup(cells).withColumnRenamed("rates", "rates_a")),
                    ["pg_key", "period"], "left")
     ra = format_rates(F.col("rates_a"))
     a = a.withColumn("_a", v.four_way(ra.isNotNull(), F.col("listed"),
                                       has_match(F.col("rates_a"), F.col("listed"), tolerance)))
     # mechanic rules
-    b = a.join(broadcast_if_small(mechanic_lookup(cells).withColumnRenamed("rates", "rates_b")),
+    b = a.join(card.broadcast(mechanic_lookup(cells).withColumnRenamed("rates", "rates_b")),
                ["pg_key", "promo_type", "period"], "left")
     rb = format_numbers(F.col("rates_b"))
     b = b.withColumn("_b", v.four_way(rb.isNotNull(), F.col("description_first"),
@@ -320,7 +354,7 @@ def profile_disagreement(tables: Tables, card: CardSheet, category: str, as_of:
     quarter = card_quarter_of(card, tables, as_of)
     rates_c = (single_rate_lookup(cells, card.sheets(tables), as_of)
                .groupBy("pg_key", "period_elapsed").agg(F.collect_list("rate").alias("rates_c")))
-    c = b.join(broadcast_if_small(rates_c), ["pg_key", "period_elapsed"], "left")
+    c = b.join(card.broadcast(rates_c), ["pg_key", "period_elapsed"], "left")
     price_c = F.col("positive_first")
     c = c.withColumn("_c", F.when(F.col("rates_c").isNull(), F.lit(v.NO_RATE))
                      .when(price_c.isNull(), F.lit(v.MISSING_PRICE))
@@ -330,7 +364,7 @@ def profile_disagreement(tables: Tables, card: CardSheet, category: str, as_of:
                      .otherwise(F.lit(v.NOT_COMPLY_SINGLE)))
     # written procedure
     d = c.withColumn("_manual_price", F.when(F.col("listed") > 0, F.col("listed")).otherwise(F.col("desc_price")))
-    d = judge_manual(d.drop("rate_number", "justification"), manual_lookup(cells))
+    d = judge_manual(d.drop("rate_number", "justification"), card.broadcast(manual_lookup(cells)))
     in_cat = F.col("_in_cat")
     out = d.select(
         "file_id", "row_no",

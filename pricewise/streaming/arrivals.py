@@ -68,7 +68,7 @@ def judged_stream(clean: DataFrame, tables, card: au.CardSheet, category: str,
     if quarter_filter and card.quarter_loose:
         where = where & au.quarter_scope(card.quarter_loose)
     lines = with_features(clean.filter(where))
-    return au.judge_by_period(lines, au.period_lookup(card.cells(tables)), tolerance)
+    return au.judge_by_period(lines, card.broadcast(au.period_lookup(card.cells(tables))), tolerance)
 
 
 def start_verdict_counts(spark: SparkSession, clean_dir: str, schema, tables, card: au.CardSheet,
