@@ -432,7 +432,7 @@ def lookup_single_rate(spark, base_dir):
     """Every valid line joined to all single-rate records of its group and period."""
     t = _t(spark, base_dir)
     card = _card(t)
-    quarter = au.card_quarter_of(card, t, AS_OF_DATE)
+    quarter = au.card_quarter_of(card, AS_OF_DATE)
     lines = au.audit_lines(t, None)
     lookup = au.single_rate_lookup(card.cells(t), card.sheets(t), AS_OF_DATE)
     j = lines.join(card.broadcast(lookup), ["pg_key", "period_elapsed"], "left")

@@ -66,6 +66,14 @@ class CardSheet:
     cell_count: int = 0
     text_bytes: int = 0
     stated_quarter: str | None = None
+    windowed_header: bool = True
+
+    def require_windowed_header(self) -> None:
+        """The period, mechanic and manual rules look for the header in rows
+        and columns 1-29 only; fail clearly when this sheet has none there."""
+        if not self.windowed_header:
+            raise ValueError(f"sheet {self.sheet_name!r} has no 'promo group' header in rows and "
+                             "columns 1-29")
 
     def cells(self, tables: Tables) -> DataFrame:
         """The sheet's cells; the two equalities reach the Parquet scan."""
@@ -86,14 +94,16 @@ class CardSheet:
 
 
 def card_sheet_candidates(tables: Tables) -> DataFrame:
-    """Sheets of rate-card workbooks whose header can be found, with their
-    quarters and cell sizes, latest loose quarter first.  One aggregation
+    """Sheets of rate-card workbooks whose header can be found anywhere, with
+    their quarters and cell sizes; sheets with the header in rows and columns
+    1-29 first, then the latest loose quarter.  One aggregation
     over the cells gives the header rows and sizes together."""
     files = tables.workbook_files.filter(
         is_input_file(F.col("file_name")) & is_card_workbook(F.col("file_name"))
     ).select("file_id", "file_name")
     cells = tables.card_cells
-    stats = (rc.header_rows(cells).filter(F.col("windowed").isNotNull()).select(*rc.SHEET)
+    stats = (rc.header_rows(cells).filter(F.col("anywhere").isNotNull())
+             .select(*rc.SHEET, F.col("windowed").isNotNull().alias("windowed_header"))
              .join(cells.groupBy(*rc.SHEET).agg(
                  F.count(F.lit(1)).alias("cell_count"),
                  F.coalesce(F.sum(F.length("cell_text")), F.lit(0)).alias("text_bytes")), rc.SHEET)
@@ -105,11 +115,11 @@ def card_sheet_candidates(tables: Tables) -> DataFrame:
             .select("file_id", "sheet_no", "file_name", "sheet_name",
                     quarter_from_name(name).alias("quarter_loose"),
                     quarter_from_name(name, strict=True).alias("quarter_strict"),
-                    "cell_count", "text_bytes", stated.alias("stated_quarter"),
+                    "cell_count", "text_bytes", stated.alias("stated_quarter"), "windowed_header",
                     F.regexp_extract(name, QUARTER_LOOSE, 2).alias("_y"),
                     F.regexp_extract(name, QUARTER_LOOSE, 1).alias("_q"))
-            .orderBy(F.col("quarter_loose").isNull(), F.desc("_y"), F.desc("_q"),
-                     F.desc("file_id"), F.asc("sheet_no")))
+            .orderBy(F.desc("windowed_header"), F.col("quarter_loose").isNull(), F.desc("_y"),
+                     F.desc("_q"), F.desc("file_id"), F.asc("sheet_no")))
 
 
 def choose_card_sheet(tables: Tables, file_id: int | None = None,
@@ -130,14 +140,15 @@ def choose_card_sheet(tables: Tables, file_id: int | None = None,
                        .groupBy(quarter_label(F.col("instore_start")).alias("quarter_loose"))
                        .agg(F.count(F.lit(1)).alias("_lines")))
         cands = (cands.join(per_quarter, "quarter_loose", "left")
-                 .orderBy(F.desc_nulls_last("_lines"), F.col("quarter_loose").isNull(), F.desc("_y"),
+                 .orderBy(F.desc("windowed_header"), F.desc_nulls_last("_lines"),
+                          F.col("quarter_loose").isNull(), F.desc("_y"),
                           F.desc("_q"), F.desc("file_id"), F.asc("sheet_no")))
     row = cands.first()
     if row is None:
         raise ValueError("no rate-card sheet with a findable header")
     return CardSheet(row.file_id, row.sheet_no, row.file_name, row.sheet_name,
                      row.quarter_loose, row.quarter_strict, int(row.cell_count),
-                     int(row.text_bytes), row.stated_quarter)
+                     int(row.text_bytes), row.stated_quarter, bool(row.windowed_header))
 
 
 def category_scope(category: str) -> Column:
@@ -208,7 +219,7 @@ def single_rate_lookup(cells: DataFrame, sheets: DataFrame, as_of: str) -> DataF
         F.col("product_group").alias("pg_key"), F.col("period").alias("period_elapsed"), "rate")
 
 
-def card_quarter_of(card: CardSheet, tables: Tables, as_of: str) -> str:
+def card_quarter_of(card: CardSheet, as_of: str) -> str:
     """Quarter of the chosen sheet under the single-rate rules: the one its
     name or corner states, else the calendar quarter of ``as_of``."""
     if card.stated_quarter:
@@ -232,6 +243,7 @@ def judge_by_period(lines: DataFrame, lookup: DataFrame, tolerance: float) -> Da
 def audit_by_period(tables: Tables, card: CardSheet, category: str,
                     tolerance: float = TOLERANCE, quarter_filter: bool = True) -> DataFrame:
     """Period rules: listed price against the fixed period columns of one sheet."""
+    card.require_windowed_header()
     where = all_of(category_scope(category),
                  quarter_scope(card.quarter_loose) if quarter_filter else None)
     lines = audit_lines(tables, where)
@@ -242,6 +254,7 @@ def audit_by_period(tables: Tables, card: CardSheet, category: str,
 def audit_by_mechanic(tables: Tables, card: CardSheet, category: str,
                       tolerance: float = TOLERANCE, quarter_filter: bool = True) -> DataFrame:
     """Mechanic rules: description price first, rates per mechanic and period."""
+    card.require_windowed_header()
     where = all_of(category_scope(category),
                  quarter_scope(card.quarter_loose) if quarter_filter else None)
     lines = audit_lines(tables, where)
@@ -264,7 +277,7 @@ def audit_single_rate(tables: Tables, card: CardSheet, as_of: str,
     rate records of its key and period; lines of other quarters are kept and
     flagged.  ``sales_org=None`` applies no scope."""
     lines = audit_lines(tables, sales_org_scope(sales_org) if sales_org is not None else None)
-    quarter = card_quarter_of(card, tables, as_of)
+    quarter = card_quarter_of(card, as_of)
     lookup = single_rate_lookup(card.cells(tables), card.sheets(tables), as_of)
     j = lines.join(card.broadcast(lookup), ["pg_key", "period_elapsed"], "left")
     final = F.col("positive_first")
@@ -297,6 +310,7 @@ def audit_manual(tables: Tables, card: CardSheet, category: str,
                  quarter_filter: bool = True) -> DataFrame:
     """Written procedure: column-B key presence, then exact containment of
     the positive listed price (else the description price)."""
+    card.require_windowed_header()
     where = all_of(category_scope(category),
                  quarter_scope(card.quarter_loose) if quarter_filter else None)
     lines = audit_lines(tables, where).withColumn(
@@ -334,6 +348,7 @@ def profile_disagreement(tables: Tables, card: CardSheet, category: str, as_of:
     lines: four broadcast lookups side by side, no quarter or sales-org
     filter, category scope for the three category profiles.  Lines where two
     known verdicts differ are kept."""
+    card.require_windowed_header()
     cells = card.cells(tables)
     lines = audit_lines(tables, None).withColumn("_in_cat", F.coalesce(category_scope(category), F.lit(False)))
     # period rules
@@ -351,7 +366,7 @@ def profile_disagreement(tables: Tables, card: CardSheet, category: str, as_of:
     # single-rate rules: the first verdict by label of a line's joined rows is
     # 'Comply' when any of its rates is within tolerance, so the records are
     # gathered per key and period instead of multiplying the lines.
-    quarter = card_quarter_of(card, tables, as_of)
+    quarter = card_quarter_of(card, as_of)
     rates_c = (single_rate_lookup(cells, card.sheets(tables), as_of)
                .groupBy("pg_key", "period_elapsed").agg(F.collect_list("rate").alias("rates_c")))
     c = b.join(card.broadcast(rates_c), ["pg_key", "period_elapsed"], "left")

@@ -47,9 +47,13 @@ def tables(spark):
          (CARD_ID, "/x/", "FW rate card test.xlsx", dt.datetime(2026, 7, 1), 1, None)],
         "file_id bigint, folder string, file_name string, modified_at timestamp_ntz, size_bytes bigint, "
         "header array<string>").write.parquet(f"{base}/workbook_files.parquet")
-    spark.createDataFrame([(CARD_ID, 1, "Rate Card Q3, 2026")], "file_id bigint, sheet_no int, sheet_name string") \
+    spark.createDataFrame([(CARD_ID, 1, "Rate Card Q3, 2026"), (CARD_ID, 2, "Rate Card Q4, 2026")],
+                          "file_id bigint, sheet_no int, sheet_name string") \
         .write.parquet(f"{base}/card_sheets.parquet")
     cells = [(CARD_ID, 1, r, c, f"{chr(64 + c)}{r}", t, None) for r, cols in CARD.items() for c, t in cols.items()]
+    # a second sheet whose header sits on row 30, below the 29-row window
+    cells += [(CARD_ID, 2, 30, 2, "B30", "Promo Group", None), (CARD_ID, 2, 30, 11, "K30", "WK1", None),
+              (CARD_ID, 2, 31, 2, "B31", "P1", None), (CARD_ID, 2, 31, 11, "K31", "59", None)]
     spark.createDataFrame(cells, "file_id bigint, sheet_no int, row_no bigint, col_no int, cell_ref string, "
                                  "cell_text string, cell_num double").write.parquet(f"{base}/card_cells.parquet")
     lines = [(EXPORT_ID, n + 1, "4100", "CAT", "Shop", "Brand", k, s, e, d, p, None, dt.datetime(2026, 7, 9))
@@ -83,3 +87,12 @@ def test_profiles_disagree_where_expected(tables):
     card = au.choose_card_sheet(tables, CARD_ID, 1)
     rows = {r.row_no - 1 for r in au.profile_disagreement(tables, card, "CAT", "2026-07-01").collect()}
     assert rows == {1, 2, 3, 4, 5, 6, 7, 8, 10}
+
+
+def test_header_below_the_window_serves_only_the_single_rate_rules(tables):
+    card = au.choose_card_sheet(tables, CARD_ID, 2)
+    assert not card.windowed_header and card.stated_quarter == "Q4_2026"
+    with pytest.raises(ValueError, match="rows and columns 1-29"):
+        au.audit_by_period(tables, card, "CAT")
+    got = au.audit_single_rate(tables, card, "2026-07-01", "4100").filter("row_no = 2").first()
+    assert (got.fw_rate_number, got.justification) == (59.0, Q)
