@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pricewise.plans import audit as au
 from pricewise.sources import catalog as cat
-from pricewise.session import work_dir
+from pricewise.session import broadcast_if_small, work_dir
 from pricewise.sources import xlsx
 
 # Export header names and the landed column each one fills.
@@ -48,7 +48,7 @@ def land_folder(spark: SparkSession, folder: str, file_ids: DataFrame | None = N
                .withColumn("file_name", F.element_at(F.split("path", "/"), -1))
                .filter(cat.is_input_file(F.col("file_name"))))
     if file_ids is not None:
-        listing = listing.join(F.broadcast(file_ids.select("file_name", "file_id")), "file_name")
+        listing = listing.join(broadcast_if_small(file_ids.select("file_name", "file_id")), "file_name")
     else:
         listing = listing.withColumn("file_id", F.xxhash64("path"))
     listing = listing.withColumn("role", cat.file_role(F.col("file_name"), "other"))
