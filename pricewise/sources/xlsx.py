@@ -35,6 +35,9 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
 _REF = re.compile(r"^([A-Z]+)([0-9]+)$")
+_CELL = f"{{{_NS['m']}}}c"
+_VALUE = f"{{{_NS['m']}}}v"
+_INLINE = f"{{{_NS['m']}}}is"
 # Built-in number formats that display dates or times.
 _DATE_FORMATS = set(range(14, 23)) | {45, 46, 47}
 _EPOCH = dt.datetime(1899, 12, 30)
@@ -89,35 +92,39 @@ def decode_xlsx(content: bytes):
         for sheet_no, sh in enumerate(book.iterfind("m:sheets/m:sheet", _NS), start=1):
             target = targets[sh.get(f"{{{_NS['r']}}}id")].lstrip("/")
             part = target if target.startswith("xl/") else f"xl/{target}"
+            name = sh.get("name")
             for _, c in ET.iterparse(io.BytesIO(z.read(part))):
-                if c.tag != f"{{{_NS['m']}}}c":
+                if c.tag != _CELL:
                     continue
+                text, num = _cell_value(c, shared, dates)
                 ref = c.get("r")
-                m = _REF.match(ref or "")
-                kind = c.get("t", "n")
-                v = c.find("m:v", _NS)
-                text, num = None, None
-                if kind == "s" and v is not None:
-                    text = shared[int(v.text)]
-                elif kind == "inlineStr":
-                    is_ = c.find("m:is", _NS)
-                    text = _text(is_) if is_ is not None else None
-                elif kind in ("str", "e") and v is not None:
-                    text = v.text or ""
-                elif kind == "b" and v is not None:
-                    text = "TRUE" if v.text == "1" else "FALSE"
-                elif v is not None and v.text not in (None, ""):
-                    x = float(v.text)
-                    if x != x:
-                        text = None
-                    elif int(c.get("s", "0")) in dates:
-                        text = (_EPOCH + dt.timedelta(seconds=round(x * 86400))).isoformat(sep=" ")
-                    else:
-                        num, text = x, _number_text(x)
                 c.clear()
+                m = _REF.match(ref or "")
                 if m and text not in (None, ""):
-                    yield (sheet_no, sh.get("name"), int(m.group(2)), _col_number(m.group(1)),
-                           ref, text, num)
+                    yield (sheet_no, name, int(m.group(2)), _col_number(m.group(1)), ref, text, num)
+
+
+def _cell_value(c, shared: list[str], dates: set[int]) -> tuple[str | None, float | None]:
+    """Displayed text and, for a plain number, the value of one ``<c>`` element."""
+    kind = c.get("t", "n")
+    v = c.find(_VALUE)
+    if kind == "s":
+        return (shared[int(v.text)] if v is not None else None), None
+    if kind == "inlineStr":
+        is_ = c.find(_INLINE)
+        return (_text(is_) if is_ is not None else None), None
+    if kind in ("str", "e"):
+        return ((v.text or "") if v is not None else None), None
+    if kind == "b":
+        return (("TRUE" if v.text == "1" else "FALSE") if v is not None else None), None
+    if v is None or v.text in (None, ""):
+        return None, None
+    x = float(v.text)
+    if x != x:
+        return None, None
+    if int(c.get("s", "0")) in dates:
+        return (_EPOCH + dt.timedelta(seconds=round(x * 86400))).isoformat(sep=" "), None
+    return _number_text(x), x
 
 
 def _decode_batches(batches):
