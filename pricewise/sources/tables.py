@@ -15,6 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("workbook_files", "card_sheets", "card_cells", "promo_lines", "customer_groups")
 
+# Declared schemas of the landed tables.  Reading with them keeps types
+# stable across files and spares Spark from inferring a schema.
+SCHEMAS = {
+    "workbook_files": ("file_id BIGINT, folder STRING, file_name STRING, modified_at TIMESTAMP_NTZ, "
+                       "size_bytes BIGINT, header ARRAY<STRING>"),
+    "card_sheets": "file_id BIGINT, sheet_no INT, sheet_name STRING",
+    "card_cells": ("file_id BIGINT, sheet_no INT, row_no BIGINT, col_no INT, cell_ref STRING, "
+                   "cell_text STRING, cell_num DOUBLE"),
+    "promo_lines": ("file_id BIGINT, row_no BIGINT, promo_id STRING, sales_org STRING, category STRING, "
+                    "customer STRING, brand STRING, product_group STRING, instore_start TIMESTAMP_NTZ, "
+                    "instore_end TIMESTAMP_NTZ, description STRING, rsp_promo STRING, wprm STRING, "
+                    "rsp_ccbt DOUBLE, gap DOUBLE, promo_mechanic STRING, investment DOUBLE, "
+                    "planned_units DOUBLE, actual_units DOUBLE, funding_type STRING, promo_status STRING, "
+                    "store_cluster STRING, loaded_at TIMESTAMP_NTZ"),
+    "customer_groups": "customer STRING, rc_group STRING, since DATE",
+}
+
 
 def table_path(base_dir: str, name: str) -> str:
     """Path of a landed table: ``<base>/<name>.parquet`` if present, else ``<base>/<name>``."""
@@ -32,7 +49,10 @@ class Tables:
     base_dir: str
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(table_path(self.base_dir, name))
+        reader = self.spark.read
+        if name in SCHEMAS:
+            reader = reader.schema(SCHEMAS[name])
+        return reader.parquet(table_path(self.base_dir, name))
 
     @property
     def workbook_files(self) -> DataFrame:
