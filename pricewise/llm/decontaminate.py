@@ -75,6 +75,8 @@ class Finder:
     def search(self, text: str) -> dict[int, tuple[int, int]]:
         """item_id -> (edits, end) of the closest occurrence within the budget."""
         best: dict[int, tuple[int, int]] = {}
+        if not self.items:
+            return best
         seen: set[tuple[int, int]] = set()
         for last, (length, places) in self.pieces.iter(text):
             for n, offset in places:

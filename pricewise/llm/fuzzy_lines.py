@@ -58,9 +58,12 @@ def _bands(chars: int):
         for b in batches:
             ids, lines = distinct_lines(b)
             for i in range(0, len(ids), 1000):
-                values = np.ascontiguousarray(signatures(lines[i:i + 1000], chars)).reshape(-1, BANDS, ROWS)
-                keys = [xxhash.xxh64_intdigest(v.tobytes(), band) for row in values for band, v in enumerate(row)]
-                yield pa.RecordBatch.from_arrays([pa.array(np.array(keys, np.uint64).view(np.int64)),
+                values = signatures(lines[i:i + 1000], chars).astype(np.uint64).reshape(-1, BANDS, ROWS)
+                keys = np.arange(BANDS, dtype=np.uint64) * np.ones((len(values), 1), np.uint64)
+                for row in range(ROWS):
+                    keys = (keys ^ values[:, :, row]) * np.uint64(0x9E3779B97F4A7C15)
+                    keys ^= keys >> np.uint64(32)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)),
                                                   pa.array(np.repeat(ids[i:i + 1000], BANDS))], ["key", "line_id"])
     return run
 
