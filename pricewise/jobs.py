@@ -671,9 +671,9 @@ def card_coverage_by_quarter(spark, base_dir):
                 .select(ft.quarter_label(F.col("instore_start")).alias("quarter"),
                         ft.strip(F.col("product_group")).alias("pg_key"))
                 .filter(F.col("quarter").isNotNull() & F.col("pg_key").isNotNull()).distinct())
-    pairs = (promoted.join(broadcast_if_small(sheets), "quarter")
-             .join(keys.withColumn("_carried", F.lit(True)), [*SHEET, "pg_key"], "left"))
-    return (pairs.groupBy(*SHEET, "quarter").agg(
-        F.count(F.lit(1)).alias("groups_promoted"),
-        F.count_if(F.col("_carried").isNotNull()).cast("bigint").alias("groups_carried"))
-        .withColumn("share", F.col("groups_carried") / F.col("groups_promoted")))
+    wanted = promoted.groupBy("quarter").agg(F.count(F.lit(1)).alias("groups_promoted"))
+    carried = (keys.join(sheets, SHEET).join(promoted, ["quarter", "pg_key"])
+               .groupBy(*SHEET).agg(F.count(F.lit(1)).alias("groups_carried")))
+    return (sheets.join(wanted, "quarter").join(carried, SHEET, "left").fillna(0, ["groups_carried"])
+            .select(*SHEET, "quarter", "groups_promoted", "groups_carried",
+                    (F.col("groups_carried") / F.col("groups_promoted")).alias("share")))

@@ -50,7 +50,7 @@ def compliance_percent_summary(detail: DataFrame, keys=SUMMARY_KEYS) -> DataFram
     kept = detail.filter(F.col("customer").isNotNull() & F.col("brand").isNotNull())
     return (kept.groupBy(*keys).agg(*_counts(FIVE_WAY_COUNTS))
             .withColumn("total", total)
-            .withColumn("comply_pct", F.rint(F.col("comply") / F.col("total") * 1000) / 10)
+            .withColumn("comply_pct", F.rint(F.col("comply") * 1000 / F.col("total")) / 10)
             .orderBy(F.desc("total"), *keys))
 
 

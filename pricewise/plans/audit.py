@@ -291,7 +291,7 @@ def audit_single_rate(tables: Tables, card: CardSheet, as_of: str,
             .withColumn("sales_org", strip(F.col("sales_org")))
             .withColumn("justification", v.five_way(
                 F.col("rate"), final, F.col("quarter_us"), F.lit(quarter), tolerance))
-            .drop("period").withColumnRenamed("period_elapsed", "period"))
+            .drop("period", "quarter").withColumnRenamed("period_elapsed", "period"))
 
 
 def judge_manual(lines: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -34,15 +34,13 @@ def run_metadata(lines: DataFrame, in_scope: Column, *, profile: str, generated_
 def publish_run(tables: dict[str, DataFrame], root: str, profile: str, quarter: str | None,
                 run_date: str) -> None:
     """Write a run's tables under ``root/<table>`` partitioned by profile,
-    quarter and run date.  Dynamic partition overwrite replaces only the
-    partition of this run, so a same-day rerun replaces, never appends, and
-    other days and profiles are untouched."""
+    quarter and run date.  Only the partition of this run is overwritten, also by
+    an empty table, so a same-day rerun replaces, never appends, and other days
+    and profiles are untouched."""
     q = quarter if quarter else NO_QUARTER
     for name, df in tables.items():
-        (df.withColumn("profile", F.lit(profile)).withColumn("quarter", F.lit(q))
-         .withColumn("run_date", F.expr(f"DATE '{run_date}'"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*PARTITIONS).parquet(f"{root.rstrip('/')}/{name}"))
+        (df.drop(*PARTITIONS).write.mode("overwrite")
+         .parquet(f"{root.rstrip('/')}/{name}/profile={profile}/quarter={q}/run_date={run_date}"))
 
 
 def partition_counts(spark, root: str, names=REPORT_TABLES) -> DataFrame:

@@ -100,11 +100,15 @@ def run_audit(spark: SparkSession, tables: Tables, profile: str, card: au.CardSh
         summary = sm.compliance_percent_summary(detail)
     else:
         summary = sm.compliance_summary(detail)
-    lines = ex.clean_lines(tables.promo_lines, tables.workbook_files, ["category", "instore_start"],
+    lines = ex.clean_lines(tables.promo_lines, tables.workbook_files, ["category", "sales_org", "instore_start"],
                            None if export_id is None else F.col("file_id") == export_id)
-    scope = au.all_of(au.category_scope(category), au.quarter_scope(card.quarter_loose))
+    if profile == "single_rate":  # keeps all categories, and flags other quarters instead of dropping them
+        scope, category, quarter = au.sales_org_scope(sales_org), "", ""
+    else:
+        quarter = card.quarter_loose or ""
+        scope = au.all_of(au.category_scope(category), au.quarter_scope(card.quarter_loose))
     meta = rp.run_metadata(lines, scope, profile=profile, generated_at=as_of,
-                           category_filter=category, quarter_filter=card.quarter_loose or "",
+                           category_filter=category, quarter_filter=quarter,
                            export_source="" if export_id is None else str(export_id),
                            card_source=f"{card.file_name} / {card.sheet_name}", tolerance=tolerance)
     obs = Observation("detail")
@@ -114,7 +118,7 @@ def run_audit(spark: SparkSession, tables: Tables, profile: str, card: au.CardSh
     quarter = card.quarter_loose or rp.NO_QUARTER
     written = obs.get["rows"]
     part = (f"{root}/detail/profile={profile}/quarter={quarter}/run_date={run_date}")
-    check = ck.check_readback(spark, part, written, [c for c in detail.columns]).first()
+    check = ck.check_readback(spark, part, written, [c for c in detail.columns if c not in rp.PARTITIONS]).first()
     if not check.passed and written > 0:
         raise RuntimeError(f"detail at {part} did not read back whole")
     return RunResult(root, quarter, written)

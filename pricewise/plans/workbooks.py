@@ -36,6 +36,7 @@ class FolderTables:
     promo_lines: DataFrame
     card_sheets: DataFrame
     card_cells: DataFrame
+    unreadable: DataFrame  # path and error of every workbook that gave no cells
 
 
 def land_folder(spark: SparkSession, folder: str, file_ids: DataFrame | None = None) -> FolderTables:
@@ -75,14 +76,15 @@ def land_folder(spark: SparkSession, folder: str, file_ids: DataFrame | None = N
     table = table.join(listing.select("path", "file_id", "modificationTime"), "path")
     lines = table.select(
         "file_id", "row_no",
-        *[(F.to_timestamp_ntz(F.col(h)) if c in _TIMESTAMPS else F.col(h)).alias(c)
+        *[(F.col(h).try_cast("timestamp_ntz") if c in _TIMESTAMPS else F.col(h)).alias(c)
           for h, c in EXPORT_COLUMNS.items()],
         F.col("modificationTime").cast("timestamp_ntz").alias("loaded_at"))
 
     cards = good.filter(F.col("role") == "card")
     sheets = cards.select("file_id", "sheet_no", "sheet_name").distinct()
     card_cells = cards.select("file_id", "sheet_no", "row_no", "col_no", "cell_ref", "cell_text", "cell_num")
-    return FolderTables(files, lines, sheets, card_cells)
+    unreadable = cells.filter(F.col("error").isNotNull()).select("path", "error")
+    return FolderTables(files, lines, sheets, card_cells, unreadable)
 
 
 def audit_folder(spark: SparkSession, folder: str, card_file: str, sheet_name: str, category: str,

@@ -21,7 +21,7 @@ from xml.etree import ElementTree as ET
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Functions of this module run inside Python workers; ship them by value so
@@ -41,6 +41,7 @@ _INLINE = f"{{{_NS['m']}}}is"
 # Built-in number formats that display dates or times.
 _DATE_FORMATS = set(range(14, 23)) | {45, 46, 47}
 _EPOCH = dt.datetime(1899, 12, 30)
+CELLS_PER_FRAME = 100_000
 
 
 def _col_number(letters: str) -> int:
@@ -131,16 +132,16 @@ def _decode_batches(batches):
     cols = ["path", "sheet_no", "sheet_name", "row_no", "col_no", "cell_ref", "cell_text",
             "cell_num", "error"]
     for pdf in batches:
-        rows = []
         for path, content in zip(pdf["path"], pdf["content"]):
-            if not path.lower().endswith(".xlsx"):
-                rows.append((path, None, None, None, None, None, None, None, "not an .xlsx workbook"))
-                continue
             try:
-                rows.extend((path, *cell, None) for cell in decode_xlsx(bytes(content)))
-            except (zipfile.BadZipFile, KeyError, ET.ParseError) as e:
-                rows.append((path, None, None, None, None, None, None, None, f"unreadable: {e}"))
-        yield pd.DataFrame(rows, columns=cols)
+                if not path.lower().endswith(".xlsx"):
+                    raise ValueError("not an .xlsx workbook")
+                # Complete before any cell is handed on: a damaged file gives no data rows.
+                rows = [(path, *cell, None) for cell in decode_xlsx(bytes(content))]
+            except Exception as e:  # whatever is wrong with one file must not stop the others
+                rows = [(path, *[None] * 7, f"unreadable: {e}")]
+            for i in range(0, len(rows), CELLS_PER_FRAME):
+                yield pd.DataFrame(rows[i:i + CELLS_PER_FRAME], columns=cols)
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,10 +173,15 @@ def read_workbooks(spark: SparkSession, folder: str, keep=None) -> DataFrame:
 def sheet_table(cells: DataFrame, columns: list[str], sheet_no: int = 1,
                 header_row: int = 1) -> DataFrame:
     """Rows of one sheet as records named by its header row, every value as
-    text.  ``columns`` picks header names; absent ones are null."""
+    text.  ``columns`` picks header names; absent ones are null.  Of columns
+    with one name the leftmost has it, the others are called ``name.2`` and so on."""
     sheet = cells.filter((F.col("sheet_no") == sheet_no) & F.col("error").isNull())
     header = sheet.filter(F.col("row_no") == header_row).select(
         "path", "col_no", F.col("cell_text").alias("_name"))
+    nth = F.row_number().over(Window.partitionBy("path", "_name").orderBy("col_no"))
+    header = header.withColumn("_nth", nth).select(
+        "path", "col_no", F.when(F.col("_nth") == 1, F.col("_name"))
+        .otherwise(F.concat_ws(".", "_name", "_nth")).alias("_name"))
     body = sheet.filter(F.col("row_no") > header_row).join(header, ["path", "col_no"])
     rows = body.groupBy("path", "row_no").agg(
         F.map_from_entries(F.collect_list(F.struct("_name", "cell_text"))).alias("_r"))

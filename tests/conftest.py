@@ -29,7 +29,6 @@ def spark():
     s = builder.getOrCreate()
     if not s.conf.get("spark.checkpoint.dir", None):
         d = tempfile.mkdtemp(prefix="pricewise-test-")
-        s.conf.set("spark.checkpoint.dir", d)
         s.sparkContext.setCheckpointDir(d)
     s.sparkContext.setLogLevel("ERROR")
     yield s

@@ -65,3 +65,21 @@ def test_single_export_run_rejects_an_invalid_export(spark, data_dir):
         assert all(name in str(e) for name in bad.missing)
     else:
         raise AssertionError("an export without Instore_End was audited")
+
+
+@pytest.mark.parametrize("profile", runs.PROFILES)
+def test_every_profile_publishes_and_an_empty_rerun_empties(spark, data_dir, profile):
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    card = au.choose_card_sheet(t, category=jobs.CATEGORY)
+    root = tempfile.mkdtemp(prefix="reports-")
+
+    def published(table):
+        return spark.read.parquet(f"{root}/{table}")
+
+    done = runs.run_audit(spark, t, profile, card, root, "2026-07-01", category=jobs.CATEGORY)
+    assert published("detail").count() == done.detail_rows > 0
+    lines = published("detail").select("file_id", "row_no").distinct().count()
+    assert published("metadata").first().rows_out == lines
+    empty = {"category": "no such category", "sales_org": "none"}
+    assert runs.run_audit(spark, t, profile, card, root, "2026-07-01", **empty).detail_rows == 0
+    assert published("detail").count() == 0 and published("metadata").first().rows_out == 0

@@ -66,3 +66,23 @@ def test_folder_scan_reports_unreadable_files(spark, tmp_path):
     table = xlsx.sheet_table(xlsx.read_workbooks(spark, str(tmp_path)), ["Promo Group (PPG)", "59 / 2F1"],
                              sheet_no=2, header_row=8).collect()
     assert [(r["Promo Group (PPG)"], r["59 / 2F1"]) for r in table] == [("P1x", "59")]
+
+
+def test_damaged_workbooks_give_a_reason_and_no_rows(spark):
+    whole = _workbook()
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(whole)) as old, zipfile.ZipFile(buf, "w") as new:
+        for name in old.namelist():  # the second sheet breaks off, after a readable first one
+            new.writestr(name, old.read(name)[:200 if name.endswith("sheet2.xml") else None])
+    files = spark.createDataFrame([("a.xlsx", whole), ("b.xlsx", buf.getvalue()), ("c.xlsx", whole[:50]), ("d.xls", b"")],
+                                  "path string, content binary")
+    got = xlsx.workbook_cells(files).collect()
+    assert len([r for r in got if r.path == "a.xlsx"]) == len(list(xlsx.decode_xlsx(whole)))
+    assert sorted(r.path for r in got if r.error) == ["b.xlsx", "c.xlsx", "d.xls"]
+    assert all(r.cell_text is None for r in got if r.path != "a.xlsx")
+
+
+def test_repeated_header_names_are_kept_apart(spark):
+    cells = [(1, 1, "Price"), (1, 2, "Group"), (1, 3, "Price"), (2, 1, "59"), (2, 2, "soap"), (2, 3, "61")]
+    frame = spark.createDataFrame([("a.xlsx", 1, "s", r, c, "", text, None, None) for r, c, text in cells], xlsx.CELL_SCHEMA)
+    assert [tuple(r)[2:] for r in xlsx.sheet_table(frame, ["Price", "Group", "Price.2"]).collect()] == [("59", "soap", "61")]
