@@ -20,6 +20,7 @@ A file is a Parquet table with one row per block:
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -138,26 +139,43 @@ class Encoder:
     """Ids of whole texts by a vocabulary file of the tokenizers library.
 
     With `by_word`, words between blanks or line ends are encoded once and
-    remembered. That is right for vocabularies that drop white space and never
-    join what it parts."""
+    remembered. That is right for vocabularies that drop white space, never
+    join what it parts, ignore letter case, and part letters and digits from
+    the punctuation behind them."""
 
     def __init__(self, path: str, by_word: bool) -> None:
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
-        self.tokenizer, self.by_word, self.words = Tokenizer.from_file(path), by_word, {}
+        self.tokenizer, self.by_word = Tokenizer.from_file(path), by_word
+        self.words: dict[str, bytes] = {}
+        self.stems: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         if not self.by_word:
-            return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
+            return self.encode(texts)
+        for known in (self.words, self.stems):
+            if len(known) > CACHED_WORDS:
+                known.clear()
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*split).difference(self.words))
-        for word, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.words[word] = np.array(e.ids, np.uint32).tobytes()
+        parts = {word: stem_and_tail(word) for word in set().union(*split).difference(self.words)}
+        new = list(set().union(*parts.values()).difference(self.stems))
+        self.stems.update(zip(new, (ids.tobytes() for ids in self.encode(new))))
+        for word, (stem, tail) in parts.items():
+            self.words[word] = self.stems[stem] + self.stems[tail]
         return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.uint32) for words in split]
 
 
+def stem_and_tail(word: str) -> tuple[str, str]:
+    """A word of Latin letters and digits in lower case, and the punctuation
+    behind it; any other word whole. Both parts encode as they do together."""
+    stem = word.rstrip(string.punctuation)
+    low = stem.lower()
+    return (low, word[len(stem):]) if low.isalnum() and max(low) < "\u0180" else (word, "")
+
+
 @cache
 def encoder(path: str, by_word: bool) -> Encoder:
     """One per worker process, so that its tasks share the words."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -94,3 +95,13 @@ def test_token_files_hold_whole_encodings(spark, data_dir):
         ids = np.array([*plain.encode(doc.text or "", add_special_tokens=False).ids, 1], "<u4")
         assert tuple(found) == (doc.doc_id, start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
+
+
+def test_words_encode_apart_as_they_do_in_texts():
+    """Random texts, made up for the test, of characters that are hard to part."""
+    r = random.Random(1)
+    texts = ["".join(r.choice("aZ éÉ.'!<|>09sŚİßΣ\n½ªŉn-_́") for _ in range(30)) for _ in range(3000)]
+    texts += ["", "  ", "DON'T O'S' <|endoftext|>. a<|ENDOFTEXT|>, 1,234.5"]
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    by_word, whole = (token_files.Encoder(path, by_word)(texts) for by_word in (True, False))
+    assert all(np.array_equal(a, b) for a, b in zip(by_word, whole))
