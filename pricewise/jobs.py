@@ -17,10 +17,12 @@ from pricewise.functions import text as ft
 from pricewise.operators import checks as ck
 from pricewise.operators import features as fe
 from pricewise.operators import ratecard as rc
+from pricewise.operators import suggestions as sg
 from pricewise.operators import summary as sm
 from pricewise.operators import verdicts as v
 from pricewise.plans import audit as au
 from pricewise.plans import reports as rp
+from pricewise.plans import runs
 from pricewise.session import broadcast_if_small, work_dir
 from pricewise.sources import catalog as cat
 from pricewise.sources import exports as ex
@@ -466,6 +468,14 @@ def uncovered_product_groups(spark, base_dir):
                  F.min("instore_start").alias("first_start")))
 
 
+def suggest_card_keys(spark, base_dir):
+    """The card key that each product group missing from the default sheet was probably meant to match."""
+    t = _t(spark, base_dir)
+    keys, _ = rc.manual_index(_card(t).cells(t))
+    missing = uncovered_product_groups(spark, base_dir).select("product_group", "lines")
+    return sg.suggest_keys(missing, keys)
+
+
 # ---------------------------------------------------------------- audits
 
 PERIOD_DETAIL = ["file_id", "row_no", "promo_type", "final_rsp", "duration_days", "period",
@@ -677,3 +687,35 @@ def card_coverage_by_quarter(spark, base_dir):
     return (sheets.join(wanted, "quarter").join(carried, SHEET, "left").fillna(0, ["groups_carried"])
             .select(*SHEET, "quarter", "groups_promoted", "groups_carried",
                     (F.col("groups_carried") / F.col("groups_promoted")).alias("share")))
+
+
+def choose_card_sheet(spark, base_dir, choices=("2", "q3", "latest")):
+    """The sheet that each choice of a user means in every rate-card workbook."""
+    t = _t(spark, base_dir)
+    return cat.choose_sheets(t.workbook_files, t.card_sheets, choices)
+
+
+def investment_by_verdict(spark, base_dir):
+    """Investment on the card, off the card and not judged, per customer and quarter."""
+    t = _t(spark, base_dir)
+    return sm.investment_by_verdict(au.audit_all_quarters(t, _default_card_workbook(t), CATEGORY, TOLERANCE,
+                                                          carried=["investment"]))
+
+
+def verdict_change_between_runs(spark, base_dir):
+    """Published lines whose verdict differs from the run before."""
+    return sm.verdict_changes(_t(spark, base_dir).published_verdicts)
+
+
+def annotated_exports(spark, base_dir):
+    """Write the audited exports with their own columns and the findings, and read them back."""
+    t = _t(spark, base_dir)
+    return runs.write_whole(au.annotated_exports(t, _card(t), CATEGORY, TOLERANCE),
+                            work_dir(spark, "annotated") + "/exports")
+
+
+def publish_single_rate_run(spark, base_dir):
+    """Publish the single-rate audit of all exports and report each export's rows and verdicts."""
+    t = _t(spark, base_dir)
+    return runs.publish_single_rate(spark, t, _card(t), work_dir(spark, "single-rate"), AS_OF_DATE,
+                                    category=CATEGORY, sales_org=SALES_ORG)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pricewise.functions.text import strip
 from pricewise.operators import verdicts as v
+from pricewise.session import broadcast_if_small
 
 SUMMARY_KEYS = ["customer", "brand", "period"]
 
@@ -168,7 +169,6 @@ def repeated_landings(promo_lines: DataFrame) -> DataFrame:
 def late_landings(promo_lines: DataFrame, lag_days: float = 2.0) -> DataFrame:
     """Source rows that landed more than ``lag_days`` after their export's
     first row, with the lag in whole hours."""
-    from pricewise.session import broadcast_if_small
     rows = promo_lines.groupBy("file_id", "row_no").agg(F.min("loaded_at").alias("loaded_at"))
     first = promo_lines.groupBy("file_id").agg(F.min("loaded_at").alias("_first"))
     lag = F.timestamp_diff("MICROSECOND", F.col("_first"), F.col("loaded_at"))
@@ -176,3 +176,42 @@ def late_landings(promo_lines: DataFrame, lag_days: float = 2.0) -> DataFrame:
             .filter(lag > F.lit(int(lag_days * 86_400_000_000)))
             .select("file_id", "row_no", "loaded_at",
                     F.floor(lag / F.lit(3_600_000_000)).cast("bigint").alias("lag_hours")))
+
+
+def investment_by_verdict(detail: DataFrame) -> DataFrame:
+    """Investment per customer and quarter in promotions priced on the card, off
+    the card, or not judged; missing amounts add nothing.  Sums are rounded to
+    six decimals, so they do not depend on the order of the lines."""
+    verdict, amount = F.col("justification"), F.nanvl("investment", F.lit(None).cast("double"))
+
+    def invested(where: Column) -> Column:
+        return F.coalesce(F.round(F.sum(F.when(where, amount)), 6), F.lit(0.0))
+
+    total = F.col("on_card") + F.col("off_card") + F.col("not_judged")
+    return (detail.groupBy("customer", "quarter_year").agg(
+        invested(verdict == v.COMPLY).alias("on_card"),
+        invested(verdict == v.NOT_COMPLY).alias("off_card"),
+        invested(~verdict.isin(v.COMPLY, v.NOT_COMPLY)).alias("not_judged"))
+        .withColumn("total", total)
+        .withColumn("off_card_share", F.when(F.col("total") != 0, F.col("off_card") / F.col("total"))))
+
+
+def verdict_changes(published: DataFrame) -> DataFrame:
+    """Lines whose verdict differs from the run before, with both prices and rates.
+
+    The run before is the latest earlier one of the same profile and quarter.
+    The verdicts are dealt once, by line; a line missing from that run gives no
+    row, even if an older run has it."""
+    run, line = ["profile", "quarter"], ["profile", "quarter", "file_id", "row_no"]
+    runs = (published.select(*run, "run_date").distinct()
+            .withColumn("previous_run", F.lag("run_date").over(Window.partitionBy(*run).orderBy("run_date"))))
+    then = F.lag(F.struct("run_date", "justification", "final_rsp", "rate_number")).over(
+        Window.partitionBy(*line).orderBy("run_date"))
+    lines = (published.repartition(*line).dropDuplicates([*line, "run_date"]).withColumn("then", then)
+             .filter(F.col("then.justification") != F.col("justification")))
+    return (lines.join(broadcast_if_small(runs), [*run, "run_date"])
+            .filter(F.col("then.run_date") == F.col("previous_run"))
+            .select("profile", "quarter", "run_date", "file_id", "row_no", "previous_run",
+                    F.col("then.justification").alias("verdict_before"), F.col("justification").alias("verdict_after"),
+                    F.col("then.final_rsp").alias("price_before"), F.col("final_rsp").alias("price_after"),
+                    F.col("then.rate_number").alias("rates_before"), F.col("rate_number").alias("rates_after")))

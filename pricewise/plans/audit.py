@@ -20,6 +20,7 @@ hot product group.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -45,6 +46,17 @@ AUDIT_LINE_COLUMNS = ["file_id", "row_no", "sales_org", "category", "customer",
                       "listed_price"]
 
 
+# Landed columns that no rule reads.
+PASSED_THROUGH = ["promo_id", "investment", "planned_units", "actual_units", "funding_type",
+                  "promo_status", "store_cluster"]
+# What an export gets back: its own columns, then the audit's findings.
+ANNOTATED_COLUMNS = ["file_id", "row_no", "promo_id", "sales_org", "category", "customer", "brand",
+                     "product_group", "instore_start", "instore_end", "description", "rsp_promo",
+                     "wprm", "investment", "planned_units", "actual_units", "funding_type",
+                     "promo_status", "store_cluster"]
+PERIOD_FINDINGS = ["promo_type", "final_rsp", "duration_days", "period", "quarter_year",
+                   "rate_number", "justification"]
+
 # A lookup built from one card sheet has at most this many rows per cell of
 # the sheet (a keyed row feeds at most four periods under two mechanics).
 LOOKUP_ROWS_PER_CELL = 8
@@ -183,14 +195,15 @@ def all_of(*conds: Column | None) -> Column | None:
     return out
 
 
-def audit_lines(tables: Tables, where: Column | None) -> DataFrame:
-    """Distinct in-scope source rows of valid exports with all features.
+def audit_lines(tables: Tables, where: Column | None, carried: Sequence[str] = ()) -> DataFrame:
+    """Distinct in-scope source rows of valid exports with all features, and
+    the ``carried`` columns as they landed.
 
     Copies are removed first, on the pruned raw columns, so the regular
     expressions of the features run once per source row in the parallel
     stage after the shuffle."""
     return with_features(clean_lines(tables.promo_lines, tables.workbook_files,
-                                     AUDIT_LINE_COLUMNS, where))
+                                     [*AUDIT_LINE_COLUMNS, *carried], where))
 
 
 def period_lookup(cells: DataFrame) -> DataFrame:
@@ -241,12 +254,13 @@ def judge_by_period(lines: DataFrame, lookup: DataFrame, tolerance: float) -> Da
 
 
 def audit_by_period(tables: Tables, card: CardSheet, category: str,
-                    tolerance: float = TOLERANCE, quarter_filter: bool = True) -> DataFrame:
+                    tolerance: float = TOLERANCE, quarter_filter: bool = True,
+                    carried: Sequence[str] = ()) -> DataFrame:
     """Period rules: listed price against the fixed period columns of one sheet."""
     card.require_windowed_header()
     where = all_of(category_scope(category),
                  quarter_scope(card.quarter_loose) if quarter_filter else None)
-    lines = audit_lines(tables, where)
+    lines = audit_lines(tables, where, carried)
     return judge_by_period(lines, card.broadcast(period_lookup(card.cells(tables))), tolerance).withColumnRenamed(
         "quarter", "quarter_year")
 
@@ -321,7 +335,7 @@ def audit_manual(tables: Tables, card: CardSheet, category: str,
 
 
 def audit_all_quarters(tables: Tables, workbook_id: int, category: str,
-                       tolerance: float = TOLERANCE) -> DataFrame:
+                       tolerance: float = TOLERANCE, carried: Sequence[str] = ()) -> DataFrame:
     """Period rules, each line against the lowest-numbered sheet of one
     workbook whose loose quarter equals the quarter the line starts in."""
     cells = tables.card_cells.filter(F.col("file_id") == F.lit(workbook_id))
@@ -331,7 +345,7 @@ def audit_all_quarters(tables: Tables, workbook_id: int, category: str,
               .groupBy("quarter").agg(F.min("sheet_no").alias("card_sheet")))
     index = rc.rate_index_by_period(cells).select(
         F.col("sheet_no").alias("card_sheet"), F.col("product_group").alias("pg_key"), "period", "rates")
-    lines = audit_lines(tables, category_scope(category))
+    lines = audit_lines(tables, category_scope(category), carried)
     j = (lines.join(broadcast_if_small(sheets), "quarter", "left")
          .join(broadcast_if_small(index), ["card_sheet", "pg_key", "period"], "left"))
     final = F.col("listed")
@@ -342,6 +356,18 @@ def audit_all_quarters(tables: Tables, workbook_id: int, category: str,
             .withColumn("justification", verdict).withColumnRenamed("quarter", "quarter_year"))
 
 
+def annotated_exports(tables: Tables, card: CardSheet, category: str,
+                      tolerance: float = TOLERANCE) -> DataFrame:
+    """The audited lines as they landed, without the noise columns, and the
+    findings of the period audit beside them.  ``rsp_promo`` holds the price
+    after the alias; where it came from ``wprm``, that column is null."""
+    detail = audit_by_period(tables, card, category, tolerance,
+                             carried=[*PASSED_THROUGH, "wprm", "listed_from_rsp"])
+    return (detail.withColumn("rsp_promo", F.col("listed_price"))
+            .withColumn("wprm", F.when(F.col("listed_from_rsp"), F.col("wprm")))
+            .select(*ANNOTATED_COLUMNS, *PERIOD_FINDINGS))
+
+
 def profile_disagreement(tables: Tables, card: CardSheet, category: str, as_of: str,
                          tolerance: float = TOLERANCE) -> DataFrame:
     """All four profiles on the same lines and sheet, in one pass over the

@@ -9,6 +9,7 @@ and checks that the detail reads back whole.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -56,9 +57,15 @@ def land_rate_cards(tables: Tables, out_dir: str, as_of: str) -> None:
 @dataclass(frozen=True)
 class RunResult:
     root: str
+    profile: str
     quarter: str
+    run_date: str
     detail_rows: int
 
+    def path(self, table: str) -> str:
+        """Where the run's partition of a report table lies."""
+        return f"{self.root}/{table}/profile={self.profile}/quarter={self.quarter}/run_date={self.run_date}"
+
 
 def audit_detail(tables: Tables, profile: str, card: au.CardSheet, *, category: str,
                  sales_org: str, as_of: str, tolerance: float) -> DataFrame:
@@ -117,8 +124,41 @@ def run_audit(spark: SparkSession, tables: Tables, profile: str, card: au.CardSh
                    card.quarter_loose, run_date)
     quarter = card.quarter_loose or rp.NO_QUARTER
     written = obs.get["rows"]
-    part = (f"{root}/detail/profile={profile}/quarter={quarter}/run_date={run_date}")
-    check = ck.check_readback(spark, part, written, [c for c in detail.columns if c not in rp.PARTITIONS]).first()
+    run = RunResult(root, profile, quarter, run_date, written)
+    check = ck.check_readback(spark, run.path("detail"), written, [c for c in detail.columns if c not in rp.PARTITIONS]).first()
     if not check.passed and written > 0:
-        raise RuntimeError(f"detail at {part} did not read back whole")
-    return RunResult(root, quarter, written)
+        raise RuntimeError(f"detail at {run.path('detail')} did not read back whole")
+    return run
+
+
+def write_whole(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to a new folder and return what reads back, after checking
+    that no row and no column was lost."""
+    written = Observation("written")
+    df.observe(written, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    back = df.sparkSession.read.parquet(path)
+    if back.columns != df.columns or back.count() != written.get["rows"]:
+        raise RuntimeError(f"the table at {path} did not read back whole")
+    return back
+
+
+def publish_single_rate(spark: SparkSession, tables: Tables, card: au.CardSheet, root: str, run_date: str, *,
+                        category: str, sales_org: str = au.DEFAULT_SALES_ORG) -> DataFrame:
+    """Publish the single-rate audit of all exports, its percent summary and its
+    self-checks, and report what became of every export's rows."""
+    run = run_audit(spark, tables, "single_rate", card, root, run_date, category=category, sales_org=sales_org)
+    detail = spark.read.parquet(run.path("detail"))
+    checks = [ck.check_card_coverage(detail), ck.check_bogo_unpriced(detail), ck.check_extraction_rate(detail),
+              ck.check_scope(detail, sales_org)]
+    rp.publish_run({"checks": reduce(DataFrame.unionByName, checks)}, root, "single_rate", run.quarter, run_date)
+    kept = F.count_if(F.coalesce(au.sales_org_scope(sales_org), F.lit(False)))
+    rows = (ex.clean_lines(tables.promo_lines, tables.workbook_files, ["sales_org"]).groupBy("file_id")
+            .agg(F.count(F.lit(1)).alias("rows_in"), kept.alias("rows_kept")))
+    verdicts = detail.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("rows_out"),
+        *[F.count_if(F.col("justification") == label).alias(name) for name, label in sm.FIVE_WAY_COUNTS])
+    names = [name for name, _ in sm.FIVE_WAY_COUNTS]
+    return (rows.join(verdicts, "file_id", "left").fillna(0, ["rows_out", *names])
+            .select("file_id", "rows_in", "rows_kept", (F.col("rows_in") - F.col("rows_kept")).alias("rows_removed"),
+                    "rows_out", F.lit(card.sheet_name).alias("sheet_used"),
+                    F.lit(au.card_quarter_of(card, run_date)).alias("quarter_used"), *names))

@@ -3,10 +3,13 @@ are rate cards, which sheets they hold and which quarter each sheet names."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewise.functions.text import QUARTER_STRICT, quarter_from_name
+from pricewise.functions.text import QUARTER_STRICT, quarter_from_name, strip
 
 # File names of earlier audit outputs, which must never be read as inputs.
 OUTPUT_PREFIXES = ("TPM_FW_Compliance_Output", "FW_Compliance_")
@@ -16,6 +19,9 @@ LOCK_PREFIX = "~$"
 CARD_MARKER = "fw rate card"
 EXPORT_MARKER = "tpm"
 
+# Words that ask for the sheet of the latest quarter.
+NEWEST_CHOICES = ("latest", "current", "default")
+
 
 def is_spreadsheet(name: Column) -> Column:
     return name.rlike(SPREADSHEET)
@@ -95,3 +101,38 @@ def latest_card(workbook_files: DataFrame, card_sheets: DataFrame) -> DataFrame:
     w = Window.partitionBy("file_id").orderBy(F.desc("_y"), F.desc("_q"), F.asc("sheet_no"))
     return (sheets.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1")
             .select("file_id", "sheet_no", "sheet_name", "quarter"))
+
+
+def choose_sheets(workbook_files: DataFrame, card_sheets: DataFrame, choices: Sequence[str]) -> DataFrame:
+    """Which sheet of every rate-card workbook each choice of a user means.
+
+    A choice is ``latest`` (also ``current`` or ``default``), a sheet number, a
+    whole sheet name or, where no name equals it, a part of one.  Case and outer
+    white space do not matter.  The sheet is given only where ``matches`` is 1,
+    so that an unclear choice is asked again instead of guessed."""
+    cards = workbook_files.filter(is_card_workbook(F.col("file_name"))).select("file_id").distinct()
+    newest = latest_card(workbook_files, card_sheets).select("file_id", F.col("sheet_no").alias("_newest"))
+    sheets = (card_sheets.dropDuplicates(["file_id", "sheet_no"]).join(cards, "file_id")
+              .join(newest, "file_id", "left"))
+    name = F.lower(strip(F.col("sheet_name")))
+
+    def reading(choice: str) -> Column:
+        wanted, part = choice.strip(), F.lit(False)
+        if wanted.lower() in NEWEST_CHOICES:
+            whole = F.col("sheet_no") == F.col("_newest")
+        elif re.fullmatch("[0-9]+", wanted):
+            whole = F.col("sheet_no") == F.lit(wanted).try_cast("int")
+        else:
+            whole, part = name == F.lower(F.lit(wanted)), name.contains(F.lower(F.lit(wanted)))
+        return F.struct(F.lit(choice).alias("choice"), whole.alias("whole"), part.alias("part"))
+
+    read = sheets.select("file_id", F.struct("sheet_no", "sheet_name").alias("sheet"),
+                         F.explode(F.array(*map(reading, choices))).alias("r")).select("file_id", "sheet", "r.*")
+    found = read.groupBy("file_id", "choice").agg(
+        F.count_if("whole").alias("wholes"), F.count_if("part").alias("parts"),
+        F.min(F.when(F.col("whole"), F.col("sheet"))).alias("by_whole"),
+        F.min(F.when(F.col("part"), F.col("sheet"))).alias("by_part"))
+    matches = F.when(F.col("wholes") > 0, F.col("wholes")).otherwise(F.col("parts"))
+    sheet = F.when(matches == 1, F.coalesce("by_whole", "by_part"))
+    return found.select("file_id", "choice", matches.alias("matches"), sheet["sheet_no"].alias("sheet_no"),
+                        sheet["sheet_name"].alias("sheet_name"))

@@ -1,8 +1,8 @@
 """Access to the landed tables of a promotion audit.
 
 The tables are Parquet folders or files named after the table under one base
-path: ``workbook_files``, ``card_sheets``, ``card_cells``, ``promo_lines`` and
-``customer_groups``.  Reads are lazy; Catalyst prunes columns and pushes
+path: ``workbook_files``, ``card_sheets``, ``card_cells``, ``promo_lines``,
+``customer_groups`` and ``published_verdicts``.  Reads are lazy; Catalyst prunes columns and pushes
 filters into each scan.
 """
 
@@ -13,7 +13,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("workbook_files", "card_sheets", "card_cells", "promo_lines", "customer_groups")
+TABLES = ("workbook_files", "card_sheets", "card_cells", "promo_lines", "customer_groups",
+          "published_verdicts")
 
 # Declared schemas of the landed tables.  Reading with them keeps types
 # stable across files and spares Spark from inferring a schema.
@@ -30,6 +31,8 @@ SCHEMAS = {
                     "planned_units DOUBLE, actual_units DOUBLE, funding_type STRING, promo_status STRING, "
                     "store_cluster STRING, loaded_at TIMESTAMP_NTZ"),
     "customer_groups": "customer STRING, rc_group STRING, since DATE",
+    "published_verdicts": ("profile STRING, quarter STRING, run_date DATE, file_id BIGINT, row_no BIGINT, "
+                           "final_rsp DOUBLE, rate_number STRING, justification STRING"),
 }
 
 
@@ -73,3 +76,7 @@ class Tables:
     @property
     def customer_groups(self) -> DataFrame:
         return self.read("customer_groups")
+
+    @property
+    def published_verdicts(self) -> DataFrame:
+        return self.read("published_verdicts")

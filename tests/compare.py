@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("workbook_files", "card_sheets", "card_cells", "promo_lines", "customer_groups")
+TABLES = ("workbook_files", "card_sheets", "card_cells", "promo_lines", "customer_groups", "published_verdicts")
 
 
 def duck(base_dir: str):
