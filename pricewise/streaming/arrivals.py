@@ -8,10 +8,16 @@ without loss or repeats.  Late rows need no watermark because no window ever
 closes: the state holds one key per source row (use the RocksDB state store
 for large volumes).
 
-``start_verdict_counts`` reads the clean table as a second stream, judges the
-rows against one fixed card sheet with a stream-static broadcast lookup, and
-keeps running verdict counts in complete mode; every micro-batch replaces the
-small counts table.
+An export's rows can land before the catalogue knows its header, which decides
+whether the export is valid and which column holds its price.  So the streams
+keep every row, and the header is applied when their tables are read, by
+``clean_rows`` and ``catalogued_counts``: rows count as soon as their export is
+catalogued.
+
+``start_verdict_counts`` reads the ingested table as a second stream and judges
+its rows under either price column against one fixed card sheet, with a
+stream-static broadcast lookup.  It keeps running counts per export in complete
+mode; every micro-batch replaces the counts table.
 """
 
 from __future__ import annotations
@@ -27,28 +33,35 @@ from pricewise.session import broadcast_if_small
 from pricewise.sources.exports import valid_exports
 
 STREAM_COLUMNS = ["file_id", "row_no", "sales_org", "category", "customer", "brand", "product_group",
-                  "instore_start", "instore_end", "description", "listed_price", "loaded_at"]
+                  "instore_start", "instore_end", "description", "rsp_promo", "wprm", "loaded_at"]
 
+# What a header decides: whether the export counts, and which column holds its price.
+EXPORT_PRICE = ["file_id", "listed_from_rsp"]
 
-def clean_stream(landed: DataFrame, workbook_files: DataFrame) -> DataFrame:
-    """Landed rows of valid exports, price alias resolved, each source row once."""
-    valid = broadcast_if_small(valid_exports(workbook_files))
-    return (landed.join(valid, "file_id")
-            .withColumn("listed_price", F.when(F.col("listed_from_rsp"), F.col("rsp_promo"))
-                        .otherwise(F.col("wprm")))
-            .select(*STREAM_COLUMNS)
-            .dropDuplicates(["file_id", "row_no"]))
 
+def by_price_column(ingested: DataFrame) -> DataFrame:
+    """Every row twice: with the listed price from either column."""
+    price = F.explode(F.array(
+        F.struct(F.lit(True).alias("listed_from_rsp"), F.col("rsp_promo").alias("listed_price")),
+        F.struct(F.lit(False).alias("listed_from_rsp"), F.col("wprm").alias("listed_price"))))
+    return ingested.withColumn("_price", price).select("*", "_price.*").drop("_price", "rsp_promo", "wprm")
 
-def start_ingest(spark: SparkSession, landing_dir: str, schema, workbook_files: DataFrame,
-                 out_dir: str, checkpoint_dir: str, available_now: bool = True,
-                 files_per_batch: int | None = None) -> StreamingQuery:
-    """Stream landed export rows into the clean table, once per source row."""
+
+def clean_rows(ingested: DataFrame, workbook_files: DataFrame) -> DataFrame:
+    """Ingested rows of the exports valid by the catalogue as it is now, price alias resolved."""
+    price = F.when(F.col("listed_from_rsp"), F.col("rsp_promo")).otherwise(F.col("wprm"))
+    return (ingested.join(broadcast_if_small(valid_exports(workbook_files)), "file_id")
+            .withColumn("listed_price", price).drop("listed_from_rsp", "rsp_promo", "wprm"))
+
+
+def start_ingest(spark: SparkSession, landing_dir: str, schema, out_dir: str, checkpoint_dir: str,
+                 available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
+    """Stream landed export rows into one table, once per source row."""
     reader = spark.readStream.schema(schema).format("parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    clean = clean_stream(reader.load(landing_dir), workbook_files)
-    writer = (clean.writeStream.format("parquet").outputMode("append")
+    rows = reader.load(landing_dir).select(*STREAM_COLUMNS).dropDuplicates(["file_id", "row_no"])
+    writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir).option("path", out_dir)
               .partitionBy("file_id"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -71,22 +84,22 @@ def judged_stream(clean: DataFrame, tables, card: au.CardSheet, category: str,
     return au.judge_by_period(lines, card.broadcast(au.period_lookup(card.cells(tables))), tolerance)
 
 
-def start_verdict_counts(spark: SparkSession, clean_dir: str, schema, tables, card: au.CardSheet,
+def start_verdict_counts(spark: SparkSession, ingested_dir: str, schema, tables, card: au.CardSheet,
                          category: str, counts_dir: str, checkpoint_dir: str, by: str = "group",
                          available_now: bool = True) -> StreamingQuery:
-    """Running verdict counts over the clean table.  ``by='group'`` counts
-    per customer, brand and period (period audit with its quarter filter);
-    ``by='load_day'`` counts per landing day and verdict, without the
-    quarter filter."""
-    clean = spark.readStream.schema(schema).format("parquet").load(clean_dir)
+    """Running verdict counts over the ingested table, per export and price
+    column.  ``by='group'`` counts per customer, brand and period (period audit
+    with its quarter filter); ``by='load_day'`` counts per landing day and
+    verdict, without the quarter filter.  ``catalogued_counts`` adds them up."""
+    clean = by_price_column(spark.readStream.schema(schema).format("parquet").load(ingested_dir))
     if by == "group":
         judged = judged_stream(clean, tables, card, category, quarter_filter=True)
-        counts = judged.groupBy(*sm.SUMMARY_KEYS).agg(*[
+        counts = judged.groupBy(*EXPORT_PRICE, *sm.SUMMARY_KEYS).agg(*[
             F.count_if(F.col("justification") == label).cast("bigint").alias(name)
             for name, label in sm.FOUR_WAY_COUNTS])
     else:
         judged = judged_stream(clean, tables, card, category, quarter_filter=False)
-        counts = judged.groupBy(F.to_date("loaded_at").alias("load_day"), "justification").agg(
+        counts = judged.groupBy(*EXPORT_PRICE, F.to_date("loaded_at").alias("load_day"), "justification").agg(
             F.count(F.lit(1)).alias("lines"))
     writer = (counts.writeStream.outputMode("complete").foreachBatch(_replace_table(counts_dir))
               .option("checkpointLocation", checkpoint_dir))
@@ -94,6 +107,14 @@ def start_verdict_counts(spark: SparkSession, clean_dir: str, schema, tables, ca
     return writer.start()
 
 
+def catalogued_counts(counts: DataFrame, workbook_files: DataFrame) -> DataFrame:
+    """Running counts over the exports valid by the catalogue as it is now."""
+    numbers = [c for c in counts.columns if c == "lines" or c in dict(sm.FOUR_WAY_COUNTS)]
+    keys = [c for c in counts.columns if c not in (*EXPORT_PRICE, *numbers)]
+    return (counts.join(broadcast_if_small(valid_exports(workbook_files)), EXPORT_PRICE)
+            .groupBy(*keys).agg(*[F.sum(c).alias(c) for c in numbers]))
+
+
 def summary_from_counts(counts: DataFrame) -> DataFrame:
     """Compliance summary from the running counts table."""
     total = sum((F.col(n) for n, _ in sm.FOUR_WAY_COUNTS), F.lit(0)).cast("bigint")
