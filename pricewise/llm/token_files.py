@@ -22,6 +22,7 @@ from __future__ import annotations
 import os
 import string
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
 
@@ -35,7 +36,8 @@ BLOCK_IDS = 1 << 20
 ROUNDS = 4
 NEW_PER_ROUND = 4000
 LEAST_COUNT = 16
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
+LATIN_END = 0x180  # code point behind the Latin letters of European languages
 NO_ID = -(1 << 63)
 SCHEMA = ("part int, first_id long, ids long, doc_ids binary, lengths binary, base int, pairs binary, sizes binary, "
           "symbols binary")
@@ -135,45 +137,63 @@ def pack(part: int, first_id: int, doc_ids: list[int | None], texts: list[np.nda
     return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), kinds)], list(row))
 
 
+class Words(dict):
+    """Ids of words, as bytes of unsigned 32-bit integers, encoded when first asked for.
+
+    A word of Latin letters and digits is looked up in lower case and apart
+    from the punctuation behind it. If it has letters alone, nothing is left to
+    normalise or to split, and it goes straight to the model, in the
+    vocabulary's own spelling of each letter."""
+
+    def __init__(self, tokenizer) -> None:
+        super().__init__()
+        self.tokenizer, self.model, self.stems = tokenizer, tokenizer.model, {}
+        letters = [c for c in map(chr, range(LATIN_END)) if c.isalpha() and c == c.lower()]
+        self.spelling = {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters}
+
+    def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(string.punctuation)
+        low = stem.lower()
+        if low.isalnum() and max(low) < chr(LATIN_END):
+            ids = self.part(low) + self.part(word[len(stem):]) if len(stem) < len(word) else self.part(low)
+        else:
+            ids = self.part(word)
+        self[word] = ids
+        return ids
+
+    def part(self, text: str) -> bytes:
+        ids = self.stems.get(text)
+        if ids is None:
+            if text.isalpha() and self.spelling.keys() >= set(map(ord, text)):
+                found = [token.id for token in self.model.tokenize(text.translate(self.spelling))]
+            else:
+                found = self.tokenizer.encode(text, add_special_tokens=False).ids
+            ids = self.stems[text] = array("I", found).tobytes()
+        return ids
+
+
 class Encoder:
     """Ids of whole texts by a vocabulary file of the tokenizers library.
 
     With `by_word`, words between blanks or line ends are encoded once and
     remembered. That is right for vocabularies that drop white space, never
-    join what it parts, ignore letter case, and part letters and digits from
-    the punctuation behind them."""
+    join what it parts, ignore letter case, keep runs of letters whole, and
+    part letters and digits from the punctuation behind them."""
 
     def __init__(self, path: str, by_word: bool) -> None:
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
-        self.tokenizer, self.by_word = Tokenizer.from_file(path), by_word
-        self.words: dict[str, bytes] = {}
-        self.stems: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.tokenizer = Tokenizer.from_file(path)
+        self.words = Words(self.tokenizer) if by_word else None
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        if not self.by_word:
-            return self.encode(texts)
-        for known in (self.words, self.stems):
+        if self.words is None:
+            return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        for known in (self.words, self.words.stems):
             if len(known) > CACHED_WORDS:
                 known.clear()
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        parts = {word: stem_and_tail(word) for word in set().union(*split).difference(self.words)}
-        new = list(set().union(*parts.values()).difference(self.stems))
-        self.stems.update(zip(new, (ids.tobytes() for ids in self.encode(new))))
-        for word, (stem, tail) in parts.items():
-            self.words[word] = self.stems[stem] + self.stems[tail]
-        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.uint32) for words in split]
-
-
-def stem_and_tail(word: str) -> tuple[str, str]:
-    """A word of Latin letters and digits in lower case, and the punctuation
-    behind it; any other word whole. Both parts encode as they do together."""
-    stem = word.rstrip(string.punctuation)
-    low = stem.lower()
-    return (low, word[len(stem):]) if low.isalnum() and max(low) < "\u0180" else (word, "")
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, t.replace("\n", " ").split(" "))), np.uint32)
+                for t in texts]
 
 
 @cache
