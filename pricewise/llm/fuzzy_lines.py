@@ -22,6 +22,7 @@ from pricewise.llm.scratch import settled
 SHINGLE_CHARS = 7
 LEAST_SIMILARITY = 0.8
 BANDS, ROWS = 10, 4
+SKETCH_BITS = 2048
 MULTIPLIERS = np.random.default_rng(11).integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
 
 
@@ -102,21 +103,36 @@ def _buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield found(keys, ids)
 
 
+def sketch(own: set[str]) -> int:
+    """Shingles thrown onto SKETCH_BITS bits. A bit that another sketch lacks
+    stands for at least one shingle that the other line lacks."""
+    bits = 0
+    for shingle in own:
+        bits |= 1 << hash(shingle) % SKETCH_BITS
+    return bits
+
+
 def bucket_links(members: Iterable[tuple[int, str]], chars: int, least: float) -> Iterator[tuple[int, int]]:
     """Links that join the members of a bucket exactly as all their similar pairs would.
 
     Each line is compared with the groups found so far until one line of a
-    group is similar; all groups that it meets become one."""
-    groups: list[list[tuple[int, set[str]]]] = []
+    group is similar; all groups that it meets become one. The sketches bound
+    the shingles that two lines share from above, which spares most lines that
+    are not similar the exact comparison."""
+    groups: list[list[tuple[int, set[str], int]]] = []
     for line_id, line in members:
         own, apart = shingles(line, chars), []
-        met = [(line_id, own)]
+        bits = sketch(own)
+        hidden = len(own) - bits.bit_count()
+        met = [(line_id, own, bits)]
         for group in groups:
-            for other, theirs in group:
-                if min(len(own), len(theirs)) < least * max(len(own), len(theirs)):
+            for other, theirs, their_bits in group:
+                both = len(own) + len(theirs)
+                most = min(len(theirs), hidden + (bits & their_bits).bit_count())
+                if most < least * (both - most):
                     continue
                 common = len(own & theirs)
-                if common >= least * (len(own) + len(theirs) - common):
+                if common >= least * (both - common):
                     yield line_id, other
                     met += group
                     break
