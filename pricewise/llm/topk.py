@@ -95,12 +95,13 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     def blocks(df: DataFrame, size: int) -> tuple[DataFrame, int]:
         one = df.filter("vec_id is not null and size(vector) > 0").groupBy("vec_id").agg(F.min("vector").alias("vector"))
         n = max(1, -(-df.count() // size))
-        return one.withColumn("size", F.size("vector")).withColumn("own", F.pmod(F.xxhash64("vec_id"), F.lit(n))), n
+        return one.withColumn("size", F.size("vector")).withColumn("own", F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")), n
 
     (asked, nq), (held, nv) = blocks(queries, QUERY_BLOCK), blocks(vectors, VECTOR_BLOCK)
     asked = asked.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(nv - 1)))).withColumnsRenamed({"own": "q", "other": "v"})
     held = held.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(nq - 1)))).withColumnsRenamed({"own": "v", "other": "q"})
-    best = (asked.groupBy("size", "q", "v").cogroup(held.groupBy("size", F.col("q").cast("long"), "v"))
+    # Both sides number blocks by int: Spark sends equal numbers of different types to different partitions.
+    best = (asked.groupBy("size", "q", "v").cogroup(held.groupBy("size", "q", "v"))
             .applyInArrow(_search(k), "query_id long, vec_id long, score long"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)

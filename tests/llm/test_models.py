@@ -73,6 +73,22 @@ def test_top_products_match_brute_force(spark, spread):
     assert got.query_id.nunique() == 14
 
 
+def test_top_products_of_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(topk, "QUERY_BLOCK", 16)
+    monkeypatch.setattr(topk, "VECTOR_BLOCK", 100)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        rows = np.random.default_rng(5).integers(-90, 90, (700, 8))
+        vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, vector array<long>")
+        got = topk.top_products(vectors.filter("vec_id % 10 = 0"), vectors, 20).toPandas()
+    finally:
+        spark.conf.set(merging, before)
+    found = {q: f.sort_values("rank").vec_id.tolist() for q, f in got.groupby("query_id")}
+    assert found == {q: [i for i in np.lexsort((np.arange(700), -(rows @ rows[q]))) if i != q][:20] for q in range(0, 700, 10)}
+
+
 def test_grammar_round_trip():
     r = np.random.default_rng(2)
     docs = [np.append(r.choice([5, 6, 7, 9, 65_000], r.integers(0, 900), p=[.4, .3, .15, .1, .05]), 1).astype(np.uint32)
