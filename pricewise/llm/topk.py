@@ -23,12 +23,14 @@ class ImpactIndex:
     """Posting segments of one block of vectors, highest impact first.
 
     Segment n holds the components from 2**n up to twice that, and `rest` is
-    the length of what the later segments hold of each vector."""
+    the length of what the later segments hold of each vector. `largest` is the
+    size of the largest component of any query; sums that could outgrow the
+    whole numbers of float32 are kept in float64."""
 
-    def __init__(self, vectors: np.ndarray) -> None:
+    def __init__(self, vectors: np.ndarray, largest: int) -> None:
         self.vectors, self.segments = vectors, []
         size = np.abs(vectors)
-        kind = np.float32 if vectors.shape[1] * float(size.max(initial=0)) ** 2 < 1 << 23 else np.float64
+        kind = np.float32 if vectors.shape[1] * int(size.max(initial=0)) * largest < 1 << 23 else np.float64
         for level in range(int(size.max(initial=0)).bit_length() - 1, -1, -1):
             posting = np.where(size >> level == 1, vectors, 0).astype(kind)
             rest = np.sqrt(np.where(size < 1 << level, vectors, 0).astype(float) ** 2 @ np.ones(vectors.shape[1]))
@@ -72,7 +74,7 @@ def _search(k: int):
         found: list[tuple[int, int, int]] = []
         if queries.num_rows and vectors.num_rows:
             (own, wanted), (ids, rows) = _matrix(queries), _matrix(vectors)
-            index = ImpactIndex(rows)
+            index = ImpactIndex(rows, int(np.abs(wanted).max()))
             for i in range(0, len(own), QUERIES_AT_ONCE):
                 part = slice(i, i + QUERIES_AT_ONCE)
                 found += [(int(own[i + r]), v, s) for r, v, s in index.top(wanted[part], own[part], ids, k)]

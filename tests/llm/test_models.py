@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pricewise.llm import language, quality, queries, token_files, topk
@@ -89,6 +90,15 @@ def test_top_products_of_many_blocks(spark, monkeypatch):
     assert found == {q: [i for i in np.lexsort((np.arange(700), -(rows @ rows[q]))) if i != q][:20] for q in range(0, 700, 10)}
 
 
+def test_top_products_of_queries_larger_than_the_vectors():
+    r = np.random.default_rng(6)
+    rows, asked = r.permuted([[0, 7] * 8] * 900, axis=1), (1 << 20) - r.integers(1, 9, (5, 16))  # scores lie close together
+    tables = [pa.table({"vec_id": range(at, at + len(v)), "vector": v.tolist()}) for at, v in ((1000, asked), (0, rows))]
+    got = topk._search(20)(*tables).to_pydict()
+    want = [i for q in asked for i in np.lexsort((np.arange(900), -(rows @ q)))[:20]]
+    assert got["vec_id"] == want and got["score"] == [int(rows[i] @ asked[n // 20]) for n, i in enumerate(want)]
+
+
 def test_grammar_round_trip():
     r = np.random.default_rng(2)
     docs = [np.append(r.choice([5, 6, 7, 9, 65_000], r.integers(0, 900), p=[.4, .3, .15, .1, .05]), 1).astype(np.uint32)
