@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pricewise.llm.components import connected_components
 from pricewise.llm.scratch import settled
 
-SHINGLE_CHARS = 7
+SHINGLE_CHARS = 5  # a changed letter costs as many shingles; at 0.8 lines of 49 characters bear one
 LEAST_SIMILARITY = 0.8
 BANDS, ROWS = 10, 4
 SKETCH_BITS = 2048

@@ -164,16 +164,24 @@ def test_leaks_match_brute_force(spark):
     assert decontaminate.contaminated(docs, bench.limit(0)).count() == 0
 
 
-def test_fuzzy_lines_match_brute_force(spark):
+def test_short_lines_that_differ_by_a_letter_are_near_copies(spark):
+    line = "the river runs past seven quiet mills and an old bridge"
+    docs = spark.createDataFrame([(1, f"{line}\n{line.replace('quiet', 'quift')}\nanother line of about the same length as the others")],
+                                 "doc_id long, text string")
+    assert [x.kept for x in sorted(fuzzy_lines.fuzzy_lines(docs).collect(), key=lambda x: x.line_no)] == [True, False, True]
+
+
+@pytest.mark.parametrize("chars", [5, 7])
+def test_fuzzy_lines_match_brute_force(spark, chars):
     r = random.Random(4)
     base = [prose(i, 12) for i in range(8)]
     lines = [b[:k] + r.choice("xyz") + b[k + 1:] for b in base for k in r.sample(range(60), 9)] + base + ["a", "a", " "]
     r.shuffle(lines)
     texts = ["\n".join(lines[i:i + 7]) for i in range(0, len(lines), 7)]
     docs = spark.createDataFrame([*((i, t, None, None, None) for i, t in enumerate(texts)), (99, None, None, None, None)], DOCS)
-    sets = {line: fuzzy_lines.shingles(line, 7) for line in lines if line.strip()}
+    sets = {line: fuzzy_lines.shingles(line, chars) for line in lines if line.strip()}
     want = brute_components(sets, lambda a, b: len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]))
-    got = fuzzy_lines.fuzzy_lines(docs).collect()
+    got = fuzzy_lines.fuzzy_lines(docs, chars).collect()
     assert len(got) == len(lines) - 1
     assert sum(x.kept for x in got) == len({x.component for x in got}) == len(set(want.values()))
     firsts = {}
