@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -200,3 +201,30 @@ def test_patience_alignment_and_notices(spark):
     got = licenses.license_notices(spark.createDataFrame(rows, DOCS)).collect()
     assert sorted((x.doc_id, x.license) for x in got) == [(0, "MIT-text")] * 2 + [(1, "MIT-text")]
     assert [x.coverage for x in got if x.doc_id == 0] == [1.0, 1.0] and all(0.8 <= x.coverage < 1 for x in got if x.doc_id == 1)
+
+
+@pytest.mark.parametrize("text, found", [
+    ("Released under the BSD License", ["BSD"]),
+    ("Released under the MIT License", ["MIT"]),
+    ("Licensed under CC BY 4.0", ["CC-BY-4.0"]),
+    ("Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
+    ("licensed under the GNU General Public License, version 2", ["GPL-2.0"]),
+    ("licensed under the GNU General Public License, version 3", ["GPL-3.0"]),
+    ("licensed under the GNU Lesser General Public License, version 3", ["LGPL-3.0"]),
+    ("licensed under the GNU Lesser General Public License, version 2.1", ["LGPL-2.1"]),
+    ("licensed under the GNU Affero General Public License, version 3", ["AGPL-3.0"]),
+    ("Licensed under the Apache License, Version 2.0", ["Apache-2.0"]),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License", ["CC-BY-4.0"]),
+    ("Licensed under the Mozilla Public License 2.0", ["MPL-2.0"]),
+    ("Released under the ISC License", ["ISC"]),
+    ("Released under CC0 1.0", ["CC0-1.0"]),
+    ("Licensed under the MIT License or the Apache License, Version 2.0", ["Apache-2.0", "MIT"]),
+    ("redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free "
+     "Software Foundation; either version 2 of the License", ["GPL-2.0"]),
+    ("She works with the GNU General Public License", []),
+])
+def test_notices_give_the_license_and_version_that_are_named(text, found):
+    known = [licenses.Notice(name, wording, 0.8) for name, given in licenses.NOTICES.items()
+             for wording in ([given] if isinstance(given, str) else given)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": [f"{prose(1, 20)} {text} {prose(2, 20)}"]})
+    assert sorted(next(licenses._scan(known)([batch])).to_pydict()["license"]) == found
