@@ -10,7 +10,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise.llm import decontaminate, fuzzy_lines, language, licenses, mixing, quality, shard_tree, simhash, token_files, topk
+from pricewise.llm import (
+    decontaminate, fuzzy_lines, language, lexical_search, licenses, mixing, quality, repeated_passages, shard_tree, simhash,
+    token_files, topk,
+)
 from pricewise.llm.scratch import shared_path
 
 
@@ -96,3 +99,14 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     found = language.languages(docs, docs.filter(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), F.coalesce("language", F.lit("und")).alias("lang_pred"),
                         "score", "nats", "fits")
+
+
+def texts_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What stays of every document once passages of 35 words that occur more than once go."""
+    found = repeated_passages.drop_repeated_passages(table(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def best_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that score highest for the terms of each benchmark item."""
+    return lexical_search.rank_documents(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
