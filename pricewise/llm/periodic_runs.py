@@ -14,10 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pricewise.llm.words import WordHashes, split_words
+from pricewise.llm.words import FACTOR, WordHashes, slices, split_words
 
 LEAST_WORDS = 12
-FACTOR = 0x9E3779B97F4A7C15  # odd, so it has an inverse among 64-bit numbers
 
 
 class Grams:
@@ -141,7 +140,7 @@ RUNS = pa.list_(pa.struct([(name, pa.int64()) for name in ("start", "length", "p
 
 def _find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known = WordHashes()
-    for b in batches:
+    for b in slices(batches):
         texts = [split_words(t) for t in b["text"].to_pylist()]
         runs = find_runs(known.of([w for t in texts for w in t]), np.array([len(t) for t in texts], np.int64))
         named = [[dict(zip(("start", "length", "period"), r)) for r in found] for found in runs]

@@ -1,7 +1,7 @@
 """Removal of passages that occur more than once, word for word.
 
 Every run of 35 words is a window. Windows with equal words share an anchor, the
-12 words in them whose hash is smallest, so equal windows can be sought anchor
+8 words in them whose hash is smallest, so equal windows can be sought anchor
 by anchor. Stretches of windows around anchors that occur more than once are
 dealt into shards by their anchor. Each shard is held as a compressed FM-index
 over its words, and a backward search over the index's wavelet matrix tells how
@@ -17,11 +17,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricewise.llm.scratch import settled, shared_path
-from pricewise.llm.words import WordHashes, split_words
+from pricewise.llm.scratch import settled
+from pricewise.llm.words import Words, slices, split_words
 
 WINDOW_WORDS = 35
-ANCHOR_WORDS = 12
+ANCHOR_WORDS = 8
 SHARD_PASSAGES = 20_000  # passages in one index
 CROWD = 500  # different passages around one anchor from which each window is dealt by itself
 
@@ -135,31 +135,32 @@ def repeated_windows(passages: list[bytes], copies: np.ndarray, window: int) ->
     return bits
 
 
-def _texts(batch: pa.RecordBatch, known: WordHashes) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
-    """Words of a batch in a row, their hashes, and per word the end of its text and the row."""
-    texts = [split_words(t) for t in batch["text"].to_pylist()]
-    sizes = np.array([len(t) for t in texts], np.int64)
-    words = [w for t in texts for w in t]
-    return words, known.of(words), np.repeat(np.cumsum(sizes), sizes), np.repeat(np.arange(len(texts)), sizes)
+def _anchored(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    sizes = np.bincount(words.row)
+    return anchored_runs(words.hash, np.cumsum(sizes)[words.row] if len(words.row) else words.row, window)
 
 
 def _find_anchors(window: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
-        for b in batches:
-            _, hashes, ends, row = _texts(b, known)
-            first, _, anchor, outline = anchored_runs(hashes, ends, window)
-            yield pa.RecordBatch.from_arrays([b["row"].take(pa.array(row[first])), pa.array(anchor), pa.array(outline)],
+        for b in slices(batches):
+            words = Words(b["text"])
+            first, _, anchor, outline = _anchored(words, window)
+            yield pa.RecordBatch.from_arrays([b["row"].take(pa.array(words.row[first])), pa.array(anchor), pa.array(outline)],
                                              ["row", "anchor", "outline"])
     return run
 
 
+def passage_name(passage: bytes) -> int:
+    """A signed 64-bit hash that stands for the passage."""
+    return xxhash.xxh64_intdigest(passage) - (1 << 63)
+
+
 def _cut_passages(window: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
-        for b in batches:
-            words, hashes, ends, row = _texts(b, known)
-            first, count, anchor, _ = anchored_runs(hashes, ends, window)
+        for b in slices(batches):
+            words = Words(b["text"])
+            first, count, anchor, _ = _anchored(words, window)
+            row, data = words.row, words.data.tobytes()
             wanted = {name: np.zeros(len(first), bool) for name in ("repeated", "crowded")}
             for name, mask in wanted.items():  # anchors are looked for in the list of their own document
                 sizes = np.diff(b[name].offsets.to_numpy())
@@ -170,10 +171,10 @@ def _cut_passages(window: int):
             start = first[turn] + np.arange(len(turn)) - np.searchsorted(turn, turn)
             keep = wanted["repeated"][turn]
             start, turn, alone = start[keep], turn[keep], alone[keep]
-            size = np.where(alone, 1, count[turn]) + window - 1
-            text = [b" ".join(words[i:j]) for i, j in zip(start.tolist(), (start + size).tolist())]
+            last = start + np.where(alone, 1, count[turn]) + window - 2
+            text = [b" ".join(data[i:j].split()) for i, j in zip(words.start[start].tolist(), words.end[last].tolist())]
             shard = anchor[turn]
-            shard[alone] = [xxhash.xxh64_intdigest(t) - (1 << 63) for t, a in zip(text, alone.tolist()) if a]
+            shard[alone] = [passage_name(t) for t, a in zip(text, alone.tolist()) if a]
             began = np.searchsorted(row, row[start])
             yield pa.RecordBatch.from_arrays(
                 [b["row"].take(pa.array(row[start])), pa.array(start - began), pa.array(shard), pa.array(text, pa.binary())],
@@ -181,10 +182,30 @@ def _cut_passages(window: int):
     return run
 
 
+def _place_passages(window: int):
+    """Passages by name instead of their words."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in _cut_passages(window)(batches):
+            name = pa.array([passage_name(p) for p in b["passage"].to_pylist()], pa.int64())
+            yield pa.RecordBatch.from_arrays([b["row"], b["at"], b["shard"], name], ["row", "at", "shard", "name"])
+    return run
+
+
+def _merge_passages(window: int):
+    """Passages without their place: equal ones of a batch become one row."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in _cut_passages(window)(batches):
+            merged = pa.Table.from_batches([b]).group_by(["shard", "passage"]).aggregate([([], "count_all")])
+            yield from merged.select(["shard", "passage", "count_all"]).rename_columns(["shard", "passage", "copies"]).to_batches()
+    return run
+
+
 def _search_shard(window: int):
-    def run(shard: pa.Table) -> pa.Table:
-        bits = repeated_windows(shard["passage"].to_pylist(), shard["copies"].to_numpy(), window)
-        return pa.table({"shard": shard["shard"], "name": shard["name"], "windows": pa.array(bits)}).filter(pa.array(bits != 0))
+    def run(part: pa.Table) -> pa.Table:
+        passages = part["passage"].to_pylist()
+        bits = repeated_windows(passages, part["copies"].to_numpy(), window)
+        name = pa.array([passage_name(p) for p in passages], pa.int64())
+        return pa.table({"shard": part["shard"], "name": name, "windows": pa.array(bits)}).filter(pa.array(bits != 0))
     return run
 
 
@@ -206,7 +227,7 @@ def without_repeats(words: list[bytes], repeats: list[dict] | None, window: int)
 
 def _remove(window: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in slices(batches):
             texts = [split_words(t) for t in b["text"].to_pylist()]
             kept = [without_repeats(t, r, window) for t, r in zip(texts, b["repeats"].to_pylist())]
             yield pa.RecordBatch.from_arrays(
@@ -221,28 +242,28 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataF
 
     A word goes if some `window` words in a row that hold it start anywhere else
     too, in any document of `docs`; all occurrences go, the first one as well.
-    `window` is between 12 and 74 words. Returns (doc_id, kept, n_words, n_removed)
+    `window` is between 8 and 70 words. Returns (doc_id, kept, n_words, n_removed)
     for each row; `kept` has the remaining words with one space between them.
 
     Words are what ASCII white space separates. Null and empty texts have none.
     Rows count one by one: a repeated row repeats its passages, whatever its
     doc_id, which may be null."""
-    docs = docs.select("doc_id", "text", F.struct("doc_id", F.xxhash64("text").alias("text")).alias("row"))
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    docs = docs.select("text", F.struct("doc_id", F.xxhash64("text").alias("text")).alias("row"))
     row = docs.schema["row"].dataType.simpleString()
-    path = shared_path(docs.sparkSession, "anchors")
-    docs.select("row", "text").mapInArrow(_find_anchors(window), f"row {row}, anchor long, outline long").write.parquet(path)
-    anchors = docs.sparkSession.read.parquet(path)
-    counts = (anchors.groupBy("anchor", "outline").agg(F.count("*").alias("n"))
-              .groupBy("anchor").agg(F.sum("n").alias("n"), (F.count("*") > CROWD).alias("crowded")).filter("n > 1"))
-    counts = settled(counts)
+    anchors = docs.mapInArrow(_find_anchors(window), f"row {row}, anchor long, outline long")
+    counts = settled(anchors.groupBy("anchor").agg(
+        F.count("*").alias("n"), (F.approx_count_distinct("outline", 0.2) > CROWD).alias("crowded")).filter("n > 1"))
     shards = 1 + (counts.agg(F.sum("n")).first()[0] or 0) // SHARD_PASSAGES
     wanted = anchors.select("row", "anchor").join(counts, "anchor").groupBy("row").agg(
         F.collect_set("anchor").alias("repeated"), F.collect_set(F.when(F.col("crowded"), F.col("anchor"))).alias("crowded"))
-    passages = docs.select("row", "text").join(wanted, "row").mapInArrow(
-        _cut_passages(window), f"row {row}, at long, shard long, passage binary").withColumn("name", F.xxhash64("passage"))
-    found = (passages.groupBy("shard", "name", "passage").agg(F.count("*").alias("copies"))
-             .groupBy(F.pmod(F.xxhash64("shard"), F.lit(shards))).applyInArrow(_search_shard(window), "shard long, name long, windows long"))
-    repeats = (passages.select("row", "at", "shard", "name").join(found, ["shard", "name"])
+    marked = docs.join(wanted, "row")
+    # Each part of the shards gets its passages in one shuffle, merged before and after it.
+    part = F.pmod(F.xxhash64("shard"), F.lit(shards)).alias("part")
+    found = (marked.mapInArrow(_merge_passages(window), "shard long, passage binary, copies long").select(part, "*").repartition("part")
+             .groupBy("part", "shard", "passage").agg(F.sum("copies").alias("copies"))
+             .groupBy("part").applyInArrow(_search_shard(window), "shard long, name long, windows long"))
+    repeats = (marked.mapInArrow(_place_passages(window), f"row {row}, at long, shard long, name long").join(found, ["shard", "name"])
                .groupBy("row").agg(F.collect_set(F.struct("at", "windows")).alias("repeats")))
-    return docs.join(repeats, "row", "left").select("doc_id", "text", "repeats").mapInArrow(
-        _remove(window), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, kept string, n_words long, n_removed long")
+    return docs.join(repeats, "row", "left").select(F.col("row.doc_id").alias("doc_id"), "text", "repeats").mapInArrow(
+        _remove(window), f"doc_id {doc_id}, kept string, n_words long, n_removed long")

@@ -53,7 +53,7 @@ def without_repeats(texts: list[str | None], window: int) -> list[str]:
     return result
 
 
-@pytest.mark.parametrize(("window", "crowd"), [(35, 500), (35, 1), (12, 500), (74, 3)])
+@pytest.mark.parametrize(("window", "crowd"), [(35, 500), (35, 1), (8, 500), (70, 3)])
 def test_repeated_passages_go_as_in_plain_search(docs, monkeypatch, window, crowd):
     monkeypatch.setattr(repeated_passages, "CROWD", crowd)
     monkeypatch.setattr(repeated_passages, "SHARD_PASSAGES", 100)
