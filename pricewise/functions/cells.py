@@ -39,7 +39,7 @@ def _pieces(text: Column) -> Column:
 def cell_tokens(cell_text: Column, cell_num: Column) -> Column:
     """Ordered number and text tokens of a cell under the period rules.
 
-    A numeric cell is one number.  Text is split on '/' and ','; a piece that
+    A numeric cell is one number, rounded to one decimal; NaN is empty.  Text is split on '/' and ','; a piece that
     is a decimal (with an optional trailing '%') becomes a number rounded to
     one decimal, any other piece is upper-cased text.  'nan' is empty."""
     def token(p: Column) -> Column:
@@ -52,8 +52,9 @@ def cell_tokens(cell_text: Column, cell_num: Column) -> Column:
     from_text = F.when(F.lower(strip(cell_text)) == "nan",
                        F.array().cast(TOKEN_TYPE)).otherwise(
         F.transform(_pieces(cell_text), token).cast(TOKEN_TYPE))
-    from_num = F.array(F.struct(cell_num, F.lit(None).cast("string"))).cast(TOKEN_TYPE)
-    return F.when(cell_num.isNotNull(), from_num).otherwise(
+    rounded = F.when(F.abs(cell_num) == float("inf"), cell_num).otherwise(round_one_decimal(cell_num))
+    from_num = F.array(F.struct(rounded, F.lit(None).cast("string"))).cast(TOKEN_TYPE)
+    return F.when(F.isnan(cell_num), F.array().cast(TOKEN_TYPE)).when(cell_num.isNotNull(), from_num).otherwise(
         F.coalesce(from_text, F.array().cast(TOKEN_TYPE)))
 
 

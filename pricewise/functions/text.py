@@ -43,10 +43,11 @@ LAKSUE_MARKER = r"(?i)_LAKSUE ?([0-9]+)"
 PO_MARKER = r"(?i)_PO ?([0-9]+)"
 
 # Quarter named in a sheet name.  The loose rule is case-sensitive and takes
-# any digit and any gap before a four-digit year; the strict rule ignores case
-# and wants a quarter 1-4, separators only, and a year 20xx.
+# any digit and any gap before a four-digit year.  The strict rule ignores case:
+# Q and a digit from 1 to 4, white space allowed between them, then a year from
+# 2000 to 2099, with nothing but white space, commas, underscores and hyphens before it.
 QUARTER_LOOSE = r"Q\s*([0-9]).*?([0-9]{4})"
-QUARTER_STRICT = r"(?i)Q\s*([1-4])[\s,_-]*\s*(20[0-9]{2})"
+QUARTER_STRICT = r"(?i)q\s*([1234])[-_,\s]*(20[0-9][0-9])"
 
 # Standard promotion periods and the largest day count each one takes: the
 # nearest of 7, 14, 21 and 30 days.

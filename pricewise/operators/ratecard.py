@@ -243,15 +243,20 @@ def rate_index_by_mechanic(cells: DataFrame) -> DataFrame:
 
 
 def corner_text(cells: DataFrame) -> DataFrame:
-    """Per sheet, the top-left 15 x 15 cells joined row by row with single
-    spaces, a blank cell written 'nan'."""
-    corner = cells.filter((F.col("row_no") <= CORNER) & (F.col("col_no") <= CORNER)
-                          & (F.col("row_no") >= 1) & (F.col("col_no") >= 1))
-    grid = corner.groupBy(*SHEET).agg(F.map_from_entries(F.collect_list(F.struct(
-        ((F.col("row_no") - 1) * CORNER + F.col("col_no") - 1).cast("int"), F.col("cell_text")))).alias("_m"))
-    idx = F.sequence(F.lit(0), F.lit(CORNER * CORNER - 1))
-    text = F.array_join(F.transform(idx, lambda i: F.coalesce(F.col("_m")[i], F.lit("nan"))), " ")
-    return grid.select(*SHEET, text.alias("corner"))
+    """Per sheet, the cells of its top-left corner joined row by row with single
+    spaces, a blank cell written 'nan'.  The corner has 15 rows and columns, but
+    ends at the last row and column that the sheet uses anywhere."""
+    row, col = F.col("row_no"), F.col("col_no")
+    inside = row.between(1, CORNER) & col.between(1, CORNER)
+    at = ((row - 1) * CORNER + col - 1).cast("int")
+    grid = cells.groupBy(*SHEET).agg(
+        F.map_from_entries(F.collect_list(F.when(inside, F.struct(at, F.col("cell_text"))))).alias("_text"),
+        *[F.greatest(F.lit(0), F.least(F.lit(CORNER), F.max(c))).cast("int").alias(n) for c, n in ((row, "_rows"), (col, "_cols"))])
+    blank = F.lit("nan")
+    texts = F.transform(F.slice(F.sequence(F.lit(0), F.lit(CORNER - 1)), 1, F.col("_rows")), lambda r: F.transform(
+        F.slice(F.sequence(F.lit(0), F.lit(CORNER - 1)), 1, F.col("_cols")),
+        lambda c: F.coalesce(F.col("_text")[r * CORNER + c], blank)))
+    return grid.select(*SHEET, F.array_join(F.flatten(texts), " ").alias("corner"))
 
 
 def card_quarter(card_sheets: DataFrame, cells: DataFrame, as_of: str) -> DataFrame:

@@ -105,14 +105,14 @@ def nearest_rate_gap(rates: Column, price: Column) -> Column:
 
 def price_gap_quantiles(detail: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles per period of how far 'Not Comply' prices sit from
-    the nearest allowed rate.  ``percentile_approx`` keeps a bounded sketch
-    per group (rank error 1/accuracy) instead of sorting every gap."""
+    the nearest allowed rate: n lines have such a gap, and no_gap lines have
+    none, because their rates are all text.  ``percentile_approx`` keeps a
+    bounded sketch per group (rank error 1/accuracy) instead of sorting every gap."""
     gaps = (detail.filter(F.col("justification") == v.NOT_COMPLY)
-            .select("period", nearest_rate_gap(F.col("rates"), F.col("final_rsp")).alias("gap"))
-            .filter(F.col("gap").isNotNull()))
+            .select("period", nearest_rate_gap(F.col("rates"), F.col("final_rsp")).alias("gap")))
     q = F.percentile_approx("gap", [0.25, 0.5, 0.75], accuracy)
-    return (gaps.groupBy("period").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-            .select("period", "n", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
+    return (gaps.groupBy("period").agg(F.count("gap").alias("n"), F.count_if(F.col("gap").isNull()).alias("no_gap"), q.alias("_q"))
+            .select("period", "n", "no_gap", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
                     F.col("_q")[2].alias("q75")))
 
 

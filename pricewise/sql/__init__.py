@@ -1,12 +1,15 @@
 """DuckDB SQL stating what some audit queries return, one ``.sql`` file per
 query, named after it.  The SQL reads the landed tables as views named after
 them; tests compare each query with its SQL.  Files starting with ``_`` hold
-a shared sub-query, spliced in where ``{name}`` appears."""
+a shared sub-query, spliced in where ``{name}`` appears; ``{QUARTER_STRICT}``
+stands for the pattern of that name."""
 
 from __future__ import annotations
 
 from pathlib import Path
 
+from pricewise.functions.text import QUARTER_STRICT
+
 _HERE = Path(__file__).parent
 
 
@@ -19,7 +22,7 @@ def load() -> dict[str, str]:
         while any("{" + name + "}" in text for name in parts):
             for name, body in parts.items():
                 text = text.replace("{" + name + "}", body)
-        out[p.stem] = text
+        out[p.stem] = text.replace("{QUARTER_STRICT}", QUARTER_STRICT)
     return out
 
 

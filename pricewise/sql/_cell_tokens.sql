@@ -14,5 +14,6 @@ cell_token_rows AS (
   FROM (SELECT *, regexp_replace(piece, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g') AS s FROM cell_pieces)
   WHERE s <> ''
   UNION ALL
-  SELECT file_id, sheet_no, row_no, col_no, 1, cell_num, NULL FROM card_cells WHERE cell_num IS NOT NULL
+  SELECT file_id, sheet_no, row_no, col_no, 1, CAST(format('{:.1f}', cell_num) AS DOUBLE), NULL
+  FROM card_cells WHERE cell_num IS NOT NULL AND NOT isnan(cell_num)
 )

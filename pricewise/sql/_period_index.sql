@@ -39,7 +39,8 @@ tokens AS (
   FROM (SELECT *, regexp_replace(piece, '^[\s\x{00A0}]+|[\s\x{00A0}]+$', '', 'g') AS s FROM pieces)
   WHERE s <> ''
   UNION ALL
-  SELECT row_no, col_no, 1, cell_num, NULL FROM cells WHERE cell_num IS NOT NULL
+  SELECT row_no, col_no, 1, CAST(format('{:.1f}', cell_num) AS DOUBLE), NULL
+  FROM cells WHERE cell_num IS NOT NULL AND NOT isnan(cell_num)
 ),
 idx AS (
   SELECT r.pg, l.period,

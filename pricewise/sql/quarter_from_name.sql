@@ -2,7 +2,7 @@ SELECT sheet_name,
   CASE WHEN regexp_matches(sheet_name, 'Q\s*([0-9]).*?([0-9]{4})')
        THEN 'Q' || regexp_extract(sheet_name, 'Q\s*([0-9]).*?([0-9]{4})', 1) || ' '
             || regexp_extract(sheet_name, 'Q\s*([0-9]).*?([0-9]{4})', 2) END AS loose,
-  CASE WHEN regexp_matches(sheet_name, '(?i)Q\s*([1-4])[\s,_-]*\s*(20[0-9]{2})')
-       THEN 'Q' || regexp_extract(sheet_name, '(?i)Q\s*([1-4])[\s,_-]*\s*(20[0-9]{2})', 1) || '_'
-            || regexp_extract(sheet_name, '(?i)Q\s*([1-4])[\s,_-]*\s*(20[0-9]{2})', 2) END AS strict
+  CASE WHEN regexp_matches(sheet_name, '{QUARTER_STRICT}')
+       THEN 'Q' || regexp_extract(sheet_name, '{QUARTER_STRICT}', 1) || '_'
+            || regexp_extract(sheet_name, '{QUARTER_STRICT}', 2) END AS strict
 FROM (SELECT DISTINCT sheet_name FROM card_sheets)

@@ -120,3 +120,34 @@ def test_listed_price_is_plain_decimal_only(spark):
     df = spark.createDataFrame([(v,) for v in vals], "v string")
     got = [r.x for r in df.select(ft.ascii_decimal(F.col("v")).alias("x")).collect()]
     assert got == [59.0, 54.0, 54.0, 0.0, -5.0, None, None, None, None, None, None, None, None]
+
+
+def test_numeric_cells_are_rounded_and_nan_is_empty(spark):
+    df = spark.createDataFrame([(59.25, "59.25"), (59.15, "59.15"), (float("nan"), "x"), (-1234.56, ""), (None, "59.25/a")],
+                               "n double, t string")
+    tokens = fc.cell_tokens(F.col("t"), F.col("n"))
+    rows = df.select(tokens.alias("k"), fc.format_rates(tokens).alias("r")).collect()
+    assert [[tuple(x) for x in r.k] for r in rows] == [
+        [(59.2, None)], [(59.1, None)], [], [(-1234.6, None)], [(59.2, None), (None, "A")]]
+    assert [r.r for r in rows] == ["59.2", "59.1", None, "-1234.6", "59.2/A"]
+
+
+def test_corner_ends_with_the_used_area(spark):
+    from pricewise.operators import ratecard as rc
+    cells = [(1, 1, 1, "Q3"), (1, 2, 1, "2026"),  # one column in use: nothing stands between the two
+             (2, 1, 1, "Q3"), (2, 2, 1, "2026"), (2, 40, 2, "x"),
+             (3, 20, 3, "Q1 2025")]
+    df = spark.createDataFrame([(1, *c) for c in cells], "file_id long, sheet_no int, row_no long, col_no int, cell_text string")
+    sheets = spark.createDataFrame([(1, n, "Card") for n in (1, 2, 3, 4)], "file_id long, sheet_no int, sheet_name string")
+    got = {r.sheet_no: (r.quarter, r.source) for r in rc.card_quarter(sheets, df, "2024-12-31").collect()}
+    assert got == {1: ("Q3_2026", "cells"), 2: ("Q4_2024", "as_of"), 3: ("Q4_2024", "as_of"), 4: ("Q4_2024", "as_of")}
+    assert {r.sheet_no: r.corner for r in rc.corner_text(df).collect()}[1] == "Q3 2026"
+
+
+def test_gaps_of_text_rates_are_counted_apart(spark):
+    from pricewise.operators import summary as sm
+    rows = [("Weekly", 59.0, [(60.0, None), (50.0, None)], "Not Comply"), ("Weekly", 59.0, [(None, "BOGO")], "Not Comply"),
+            ("Monthly", 10.0, [(None, "2F1")], "Not Comply"), ("Monthly", 10.0, [(10.0, None)], "Comply")]
+    df = spark.createDataFrame(rows, "period string, final_rsp double, rates array<struct<num:double,text:string>>, justification string")
+    got = {r.period: (r.n, r.no_gap, r.q50) for r in sm.price_gap_quantiles(df).collect()}
+    assert got == {"Weekly": (1, 1, -1.0), "Monthly": (0, 1, None)}

@@ -33,12 +33,14 @@ def test_gap_quartiles_within_one_percent_of_rank(spark, data_dir):
     got = {r.period: r for r in sm.price_gap_quantiles(detail).collect()}
     gaps = (detail.filter(F.col("justification") == "Not Comply")
             .select("period", sm.nearest_rate_gap(F.col("rates"), F.col("final_rsp")).alias("gap"))
-            .filter(F.col("gap").isNotNull()).collect())
+            .collect())
     by_period: dict = {}
     for r in gaps:
         by_period.setdefault(r.period, []).append(r.gap)
     assert set(got) == set(by_period)
-    for period, values in by_period.items():
+    for period, all_values in by_period.items():
+        values = [x for x in all_values if x is not None]
+        assert got[period].no_gap == len(all_values) - len(values)
         values.sort()
         n = len(values)
         assert got[period].n == n
