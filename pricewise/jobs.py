@@ -158,11 +158,12 @@ def _require_card(t: Tables, card: au.CardSheet) -> None:
 
 
 def build_rate_index_by_period(spark, base_dir):
-    """Allowed rate tokens per product group and period of the default sheet."""
+    """Write the allowed rate tokens per product group and period of the default sheet."""
     t = _t(spark, base_dir)
     card = _card(t)
     _require_card(t, card)
-    return rc.rate_index_by_period(card.cells(t)).select("product_group", "period", "rates")
+    return runs.write_whole(rc.rate_index_by_period(card.cells(t)).select("product_group", "period", "rates"),
+                            work_dir(spark, "rate-index") + "/by_period")
 
 
 def build_rate_index_by_mechanic(spark, base_dir):
@@ -265,22 +266,18 @@ def drop_noise_columns(spark, base_dir):
 
 
 def ingest_promo_exports(spark, base_dir):
-    """Clean table of export lines: valid exports, one row per source row."""
-    t = _t(spark, base_dir)
-    return ex.ingest_promo_exports(t.promo_lines, t.workbook_files)
+    """Land the lines of valid exports by export, one row per source row, and set the other exports aside."""
+    out = work_dir(spark, "exports")
+    runs.land_exports(_t(spark, base_dir), out)
+    return ex.read_clean_exports(spark, f"{out}/promo_lines_clean")
 
 
 def ingest_rate_cards(spark, base_dir):
-    """Cells of every usable rate-card sheet with its name and quarter."""
-    t = _t(spark, base_dir)
-    name = F.col("file_name")
-    files = t.workbook_files.filter(cat.is_card_workbook(name) & cat.is_spreadsheet(name)
-                                    & ~name.startswith(cat.LOCK_PREFIX)).select("file_id")
-    usable = rc.header_rows(t.card_cells).filter(F.col("windowed").isNotNull()).select(*SHEET)
-    sheets = (t.card_sheets.dropDuplicates(SHEET).join(files, "file_id").join(usable, SHEET)
-              .select(*SHEET, "sheet_name", ft.quarter_from_name(F.col("sheet_name")).alias("quarter")))
-    return (t.card_cells.join(broadcast_if_small(sheets), SHEET)
-            .select(*SHEET, "sheet_name", "quarter", "row_no", "col_no", "cell_text", "cell_num"))
+    """Land the cells of every usable rate-card sheet with its name and quarter, by card, and report the other sheets."""
+    out = work_dir(spark, "cards")
+    runs.land_rate_cards(_t(spark, base_dir), out, AS_OF_DATE)
+    return spark.read.schema(runs.CARD_CELLS).parquet(f"{out}/card_cells_clean").select(
+        *SHEET, "sheet_name", "quarter", "row_no", "col_no", "cell_text", "cell_num")
 
 
 # ---------------------------------------------------------------- line features
@@ -353,8 +350,9 @@ def quarter_label(spark, base_dir):
 
 
 def promo_features(spark, base_dir):
-    """All derived audit features of every valid line."""
-    return au.audit_lines(_t(spark, base_dir), None).select(*fe.FEATURE_COLUMNS)
+    """All derived audit features of every valid line, written by quarter."""
+    return runs.write_by(au.audit_lines(_t(spark, base_dir), None).select(*fe.FEATURE_COLUMNS),
+                         work_dir(spark, "features") + "/lines", "quarter")
 
 
 def feature_counts(spark, base_dir):
@@ -496,26 +494,33 @@ def _single_detail(spark, base_dir) -> DataFrame:
     return au.audit_single_rate(t, _card(t), AS_OF_DATE, SALES_ORG, TOLERANCE)
 
 
+def _publish(spark, base_dir, profile: str) -> DataFrame:
+    """Publish detail, summary and metadata of a profile's audit, and read its detail back."""
+    t = _t(spark, base_dir)
+    run = runs.run_audit(spark, t, profile, _card(t), work_dir(spark, "audit"), AS_OF_DATE, category=CATEGORY,
+                         sales_org=SALES_ORG, tolerance=TOLERANCE)
+    return spark.read.parquet(run.path("detail"))
+
+
 def audit_by_period(spark, base_dir):
-    """Period-rule audit detail of the category against the default sheet."""
-    return _period_detail(spark, base_dir).select(*PERIOD_DETAIL)
+    """Publish the period-rule audit of the category against the default sheet; returns its detail."""
+    return _publish(spark, base_dir, "by_period").select(*PERIOD_DETAIL)
 
 
 def audit_by_mechanic(spark, base_dir):
-    """Mechanic-rule audit detail of the category against the default sheet."""
-    t = _t(spark, base_dir)
-    return au.audit_by_mechanic(t, _card(t), CATEGORY, TOLERANCE).select(*MECHANIC_DETAIL)
+    """Publish the mechanic-rule audit of the category against the default sheet; returns its detail."""
+    return _publish(spark, base_dir, "by_mechanic").select(*MECHANIC_DETAIL)
 
 
 def audit_single_rate(spark, base_dir):
-    """Single-rate audit detail of the sales organisation against the default sheet."""
-    return _single_detail(spark, base_dir).select(*SINGLE_DETAIL)
+    """Publish the single-rate audit of the sales organisation; returns its detail.  Its
+    metadata has the rows before and after the scope."""
+    return _publish(spark, base_dir, "single_rate").select(*SINGLE_DETAIL)
 
 
 def audit_manual(spark, base_dir):
-    """Written-procedure audit detail of the category against the default sheet."""
-    t = _t(spark, base_dir)
-    return au.audit_manual(t, _card(t), CATEGORY).select(*PERIOD_DETAIL)
+    """Publish the written-procedure audit of the category; returns its detail."""
+    return _publish(spark, base_dir, "manual").select(*PERIOD_DETAIL)
 
 
 def _default_card_workbook(t: Tables) -> int:
@@ -528,10 +533,11 @@ def _all_quarters_detail(spark, base_dir) -> DataFrame:
 
 
 def audit_all_quarters(spark, base_dir):
-    """Period-rule audit of every category line against its own quarter's sheet."""
-    return _all_quarters_detail(spark, base_dir).select(
+    """Period-rule audit of every category line against its own quarter's sheet, written by quarter."""
+    detail = _all_quarters_detail(spark, base_dir).select(
         "file_id", "row_no", "card_sheet", "quarter_year", "period", "final_rsp", "rate_number",
         "justification")
+    return runs.write_by(detail, work_dir(spark, "all-quarters") + "/detail", "quarter_year")
 
 
 def profile_disagreement(spark, base_dir):

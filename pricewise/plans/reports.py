@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 REPORT_TABLES = ("detail", "summary", "metadata")
 PARTITIONS = ["profile", "quarter", "run_date"]
 NO_QUARTER = "AllQ"
+ALL_EXPORTS = "all"
 
 RESULT_KEY = ["profile", "file_id", "row_no"]
 RESULT_COLUMNS = ["profile", "file_id", "row_no", "justification", "rate_number", "final_rsp", "run_at"]
@@ -32,15 +33,15 @@ def run_metadata(lines: DataFrame, in_scope: Column, *, profile: str, generated_
 
 
 def publish_run(tables: dict[str, DataFrame], root: str, profile: str, quarter: str | None,
-                run_date: str) -> None:
+                run_date: str, export: str = ALL_EXPORTS) -> None:
     """Write a run's tables under ``root/<table>`` partitioned by profile,
-    quarter and run date.  Only the partition of this run is overwritten, also by
+    quarter, run date and the export that the run was for.  Only the partition of this run is overwritten, also by
     an empty table, so a same-day rerun replaces, never appends, and other days
     and profiles are untouched."""
     q = quarter if quarter else NO_QUARTER
     for name, df in tables.items():
         (df.drop(*PARTITIONS).write.mode("overwrite")
-         .parquet(f"{root.rstrip('/')}/{name}/profile={profile}/quarter={q}/run_date={run_date}"))
+         .parquet(f"{root.rstrip('/')}/{name}/profile={profile}/quarter={q}/run_date={run_date}/export={export}"))
 
 
 def partition_counts(spark, root: str, names=REPORT_TABLES) -> DataFrame:

@@ -24,6 +24,8 @@ from pricewise.sources import catalog as cat
 from pricewise.sources import exports as ex
 from pricewise.sources.tables import Tables
 
+CARD_CELLS = ("sheet_name string, quarter string, row_no bigint, col_no int, cell_text string, cell_num double, "
+              "file_id bigint, sheet_no int")
 PROFILES = ("by_period", "by_mechanic", "single_rate", "manual")
 
 
@@ -47,7 +49,7 @@ def land_rate_cards(tables: Tables, out_dir: str, as_of: str) -> None:
     good = sheets.join(usable, rc.SHEET).withColumn("quarter", quarter_from_name(F.col("sheet_name")))
     (tables.card_cells.join(good, rc.SHEET)
      .select(*rc.SHEET, "sheet_name", "quarter", "row_no", "col_no", "cell_text", "cell_num")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .hint("rebalance", *rc.SHEET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_id", "sheet_no").parquet(f"{out_dir}/card_cells_clean"))
     checks = rc.card_usability(tables.card_cells, tables.card_sheets, as_of)
     (sheets.join(checks, rc.SHEET).filter(~F.col("passed"))
@@ -61,10 +63,12 @@ class RunResult:
     quarter: str
     run_date: str
     detail_rows: int
+    export: str = rp.ALL_EXPORTS
 
     def path(self, table: str) -> str:
         """Where the run's partition of a report table lies."""
-        return f"{self.root}/{table}/profile={self.profile}/quarter={self.quarter}/run_date={self.run_date}"
+        return (f"{self.root}/{table}/profile={self.profile}/quarter={self.quarter}/run_date={self.run_date}"
+                f"/export={self.export}")
 
 
 def audit_detail(tables: Tables, profile: str, card: au.CardSheet, *, category: str,
@@ -103,10 +107,17 @@ def run_audit(spark: SparkSession, tables: Tables, profile: str, card: au.CardSh
                           as_of=as_of[:10], tolerance=tolerance)
     if export_id is not None:
         detail = detail.filter(F.col("file_id") == export_id)
-    if profile == "single_rate":
-        summary = sm.compliance_percent_summary(detail)
-    else:
-        summary = sm.compliance_summary(detail)
+    export = rp.ALL_EXPORTS if export_id is None else str(export_id)
+    written = Observation("detail")
+    rp.publish_run({"detail": detail.observe(written, F.count(F.lit(1)).alias("rows"))}, root, profile,
+                   card.quarter_loose, run_date, export)
+    run = RunResult(root, profile, card.quarter_loose or rp.NO_QUARTER, run_date, written.get["rows"], export)
+    check = ck.check_readback(spark, run.path("detail"), run.detail_rows,
+                              [c for c in detail.columns if c not in rp.PARTITIONS]).first()
+    if not check.passed and run.detail_rows > 0:
+        raise RuntimeError(f"detail at {run.path('detail')} did not read back whole")
+    back = spark.read.parquet(run.path("detail"))
+    summary = sm.compliance_percent_summary(back) if profile == "single_rate" else sm.compliance_summary(back)
     lines = ex.clean_lines(tables.promo_lines, tables.workbook_files, ["category", "sales_org", "instore_start"],
                            None if export_id is None else F.col("file_id") == export_id)
     if profile == "single_rate":  # keeps all categories, and flags other quarters instead of dropping them
@@ -118,19 +129,19 @@ def run_audit(spark: SparkSession, tables: Tables, profile: str, card: au.CardSh
                            category_filter=category, quarter_filter=quarter,
                            export_source="" if export_id is None else str(export_id),
                            card_source=f"{card.file_name} / {card.sheet_name}", tolerance=tolerance)
-    obs = Observation("detail")
-    observed = detail.observe(obs, F.count(F.lit(1)).alias("rows"))
-    rp.publish_run({"detail": observed, "summary": summary, "metadata": meta}, root, profile,
-                   card.quarter_loose, run_date)
-    quarter = card.quarter_loose or rp.NO_QUARTER
-    written = obs.get["rows"]
-    run = RunResult(root, profile, quarter, run_date, written)
-    check = ck.check_readback(spark, run.path("detail"), written, [c for c in detail.columns if c not in rp.PARTITIONS]).first()
-    if not check.passed and written > 0:
-        raise RuntimeError(f"detail at {run.path('detail')} did not read back whole")
+    rp.publish_run({"summary": summary, "metadata": meta}, root, profile, card.quarter_loose, run_date, export)
     return run
 
 
+def write_by(df: DataFrame, path: str, *keys: str) -> DataFrame:
+    """Write ``df`` to a new folder, partitioned by `keys`, and return what reads back.
+
+    Rows are first brought together by key, so a partition gets few files; adaptive
+    execution still splits a very large one."""
+    df.hint("rebalance", *keys).write.partitionBy(*keys).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def write_whole(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to a new folder and return what reads back, after checking
     that no row and no column was lost."""

@@ -9,11 +9,12 @@ consumer works on distinct source rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise.functions.text import strip
 from pricewise.session import broadcast_if_small
+from pricewise.sources import xlsx
 
 PRICE_COLUMN = "RSP Promo"
 PRICE_ALIAS = "WPRM"
@@ -31,6 +32,9 @@ NOISE_COLUMNS = ["rsp ccbt", "gap", "promo mechanic"]
 LINE_COLUMNS = ["file_id", "row_no", "promo_id", "sales_org", "category", "customer", "brand",
                 "product_group", "instore_start", "instore_end", "description",
                 "listed_price", "loaded_at"]
+CLEAN_LINES = ("file_id bigint, row_no bigint, promo_id string, sales_org string, category string, customer string, "
+               "brand string, product_group string, instore_start timestamp_ntz, instore_end timestamp_ntz, "
+               "description string, listed_price string, loaded_at timestamp_ntz")
 
 
 def aliased_header(header: Column) -> Column:
@@ -142,5 +146,23 @@ def write_clean_exports(clean: DataFrame, path: str) -> None:
     """Write clean lines partitioned by export.  Only the exports present in
     ``clean`` are replaced, so a rerun after a stop rewrites whole exports
     and never duplicates rows."""
-    (clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clean.hint("rebalance", "file_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_id").parquet(path))
+
+
+def read_clean_exports(spark: SparkSession, path: str) -> DataFrame:
+    """The clean lines that ``write_clean_exports`` left at `path`."""
+    return spark.read.schema(CLEAN_LINES).parquet(path).select(*LINE_COLUMNS)
+
+
+def land_export_rows(files: DataFrame, sheet_name: str, path: str) -> tuple[DataFrame, DataFrame]:
+    """Land export workbooks with every column they have, also those no schema names.
+
+    `files` is a ``binaryFile`` frame.  Writes the rows of the named sheet under
+    `path`, without noise columns and columns with a blank name, and returns them as
+    (path, row_no, fields), with the workbooks that gave none and why (path, error)."""
+    xlsx.export_rows(files, sheet_name).withColumn("fields", F.filter(
+        "fields", lambda f: ~is_noise(f["name"]) & (strip(f["name"]) != ""))).write.parquet(path)
+    rows = files.sparkSession.read.parquet(path)
+    return (rows.filter(F.col("error").isNull()).select("path", "row_no", "fields"),
+            rows.filter(F.col("error").isNotNull()).select("path", "error"))

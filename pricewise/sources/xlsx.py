@@ -5,8 +5,11 @@ An ``.xlsx`` file is a zip of XML parts.  Files are listed with Spark's
 ``mapInPandas`` into a long table of non-blank cells with their cached values
 (shared and inline strings, numbers, booleans, date-styled numbers).  Every
 later step - finding the header, turning rows into records - is ordinary
-Spark grouping over those cells.  A workbook cannot be split, so parallelism
-comes from the number of files; large exports are best landed as Parquet once.
+Spark grouping over those cells.  ``export_rows`` hands on whole rows instead, with
+every column that the sheet's own header names.  Sheets are decoded step by step, so
+a task holds the packed file and some rows, however long a sheet is.  A workbook
+cannot be split, so parallelism comes from the number of files; large exports are
+best landed as Parquet once.
 Binary ``.xlsb`` and legacy ``.xls`` files are reported as unreadable.
 """
 
@@ -17,9 +20,14 @@ import io
 import re
 import sys
 import zipfile
+from collections.abc import Iterable, Iterator
+from decimal import Decimal
+from itertools import groupby
 from xml.etree import ElementTree as ET
+from xml.parsers import expat
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,9 +43,6 @@ _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
 _REF = re.compile(r"^([A-Z]+)([0-9]+)$")
-_CELL = f"{{{_NS['m']}}}c"
-_VALUE = f"{{{_NS['m']}}}v"
-_INLINE = f"{{{_NS['m']}}}is"
 # Built-in number formats that display dates or times.
 _DATE_FORMATS = set(range(14, 23)) | {45, 46, 47}
 _EPOCH = dt.datetime(1899, 12, 30)
@@ -75,57 +80,100 @@ def _date_styles(z: zipfile.ZipFile) -> set[int]:
 
 
 def _number_text(x: float) -> str:
-    return str(int(x)) if x.is_integer() and abs(x) < 1e15 else repr(x)
+    """The shortest plain decimal that is the same double."""
+    return str(int(x)) if x.is_integer() and abs(x) < 1e15 else format(Decimal(repr(x)), "f")
+
+
+class Workbook:
+    """An open ``.xlsx`` file: its sheets, texts and date styles."""
+
+    def __init__(self, content: bytes) -> None:
+        self.zip = zipfile.ZipFile(io.BytesIO(content))
+        book = ET.fromstring(self.zip.read("xl/workbook.xml"))
+        rels = ET.fromstring(self.zip.read("xl/_rels/workbook.xml.rels"))
+        targets = {r.get("Id"): r.get("Target").lstrip("/") for r in rels.iterfind("p:Relationship", _NS)}
+        self.sheets = []  # (name, part), in workbook order
+        for sh in book.iterfind("m:sheets/m:sheet", _NS):
+            part = targets[sh.get(f"{{{_NS['r']}}}id")]
+            self.sheets.append((sh.get("name"), part if part.startswith("xl/") else f"xl/{part}"))
+        try:
+            self.shared = [_text(si) for si in ET.fromstring(self.zip.read("xl/sharedStrings.xml")).iterfind("m:si", _NS)]
+        except KeyError:
+            self.shared = []
+        self.dates = _date_styles(self.zip)
+
+    def check(self, part: str) -> None:
+        """Fail if a sheet is damaged, before any of its cells is handed on."""
+        with self.zip.open(part) as f:
+            expat.ParserCreate().ParseFile(f)
+
+    def cells(self, part: str) -> Iterator[tuple[int, int, str, str, float | None]]:
+        """(row, column, address, text, number) of every non-blank cell of a sheet."""
+        parser = expat.ParserCreate(namespace_separator=" ")
+        parser.buffer_text = True
+        found: list[tuple[dict, str | None]] = []
+        cell: dict[str, str] = {}
+        text: list[str] = []
+        inside = False
+
+        def start(name: str, attributes: dict[str, str]) -> None:
+            nonlocal cell, inside
+            tag = name.rpartition(" ")[2]
+            if tag == "c":
+                cell = attributes
+                text.clear()
+            inside = tag in ("v", "t")
+
+        def end(name: str) -> None:
+            nonlocal inside
+            inside = False
+            if name.endswith(" c"):
+                found.append((cell, "".join(text)))
+
+        def data(piece: str) -> None:
+            if inside:
+                text.append(piece)
+
+        parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = start, end, data
+        with self.zip.open(part) as f:
+            while True:
+                chunk = f.read(1 << 16)
+                parser.Parse(chunk, not chunk)
+                for attributes, raw in found:
+                    m = _REF.match(attributes.get("r", ""))
+                    shown, number = self.value(attributes, raw) if m and raw else (None, None)
+                    if shown not in (None, ""):
+                        yield int(m.group(2)), _col_number(m.group(1)), attributes["r"], shown, number
+                found.clear()
+                if not chunk:
+                    return
+
+    def value(self, attributes: dict[str, str], raw: str) -> tuple[str | None, float | None]:
+        """Displayed text and, for a plain number, the value of a cell."""
+        kind = attributes.get("t", "n")
+        if kind == "s":
+            return self.shared[int(raw)], None
+        if kind in ("inlineStr", "str", "e"):
+            return raw, None
+        if kind == "b":
+            return ("TRUE" if raw == "1" else "FALSE"), None
+        x = float(raw)
+        if x != x:
+            return None, None
+        if int(attributes.get("s", "0")) in self.dates:
+            return (_EPOCH + dt.timedelta(seconds=round(x * 86400))).isoformat(sep=" "), None
+        return _number_text(x), x
 
 
 def decode_xlsx(content: bytes):
     """Yield ``(sheet_no, sheet_name, row_no, col_no, ref, text, num)`` for
     every non-blank cell of a workbook, sheets in workbook order."""
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
-        book = ET.fromstring(z.read("xl/workbook.xml"))
-        rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-        targets = {r.get("Id"): r.get("Target") for r in rels.iterfind("p:Relationship", _NS)}
-        try:
-            shared = [_text(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iterfind("m:si", _NS)]
-        except KeyError:
-            shared = []
-        dates = _date_styles(z)
-        for sheet_no, sh in enumerate(book.iterfind("m:sheets/m:sheet", _NS), start=1):
-            target = targets[sh.get(f"{{{_NS['r']}}}id")].lstrip("/")
-            part = target if target.startswith("xl/") else f"xl/{target}"
-            name = sh.get("name")
-            for _, c in ET.iterparse(io.BytesIO(z.read(part))):
-                if c.tag != _CELL:
-                    continue
-                text, num = _cell_value(c, shared, dates)
-                ref = c.get("r")
-                c.clear()
-                m = _REF.match(ref or "")
-                if m and text not in (None, ""):
-                    yield (sheet_no, name, int(m.group(2)), _col_number(m.group(1)), ref, text, num)
-
-
-def _cell_value(c, shared: list[str], dates: set[int]) -> tuple[str | None, float | None]:
-    """Displayed text and, for a plain number, the value of one ``<c>`` element."""
-    kind = c.get("t", "n")
-    v = c.find(_VALUE)
-    if kind == "s":
-        return (shared[int(v.text)] if v is not None else None), None
-    if kind == "inlineStr":
-        is_ = c.find(_INLINE)
-        return (_text(is_) if is_ is not None else None), None
-    if kind in ("str", "e"):
-        return ((v.text or "") if v is not None else None), None
-    if kind == "b":
-        return (("TRUE" if v.text == "1" else "FALSE") if v is not None else None), None
-    if v is None or v.text in (None, ""):
-        return None, None
-    x = float(v.text)
-    if x != x:
-        return None, None
-    if int(c.get("s", "0")) in dates:
-        return (_EPOCH + dt.timedelta(seconds=round(x * 86400))).isoformat(sep=" "), None
-    return _number_text(x), x
+    book = Workbook(content)
+    for _, part in book.sheets:
+        book.check(part)
+    for sheet_no, (name, part) in enumerate(book.sheets, start=1):
+        for row_no, col_no, ref, text, num in book.cells(part):
+            yield sheet_no, name, row_no, col_no, ref, text, num
 
 
 def _decode_batches(batches):
@@ -133,15 +181,78 @@ def _decode_batches(batches):
             "cell_num", "error"]
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
+            rows = []
             try:
-                if not path.lower().endswith(".xlsx"):
-                    raise ValueError("not an .xlsx workbook")
-                # Complete before any cell is handed on: a damaged file gives no data rows.
-                rows = [(path, *cell, None) for cell in decode_xlsx(bytes(content))]
+                _require_xlsx(path)
+                for cell in decode_xlsx(bytes(content)):
+                    rows.append((path, *cell, None))
+                    if len(rows) == CELLS_PER_FRAME:
+                        yield pd.DataFrame(rows, columns=cols)
+                        rows = []
             except Exception as e:  # whatever is wrong with one file must not stop the others
                 rows = [(path, *[None] * 7, f"unreadable: {e}")]
-            for i in range(0, len(rows), CELLS_PER_FRAME):
-                yield pd.DataFrame(rows[i:i + CELLS_PER_FRAME], columns=cols)
+            if rows:
+                yield pd.DataFrame(rows, columns=cols)
+
+
+def _require_xlsx(path: str) -> None:
+    if not path.lower().endswith(".xlsx"):
+        raise ValueError("not an .xlsx workbook")
+
+
+FIELDS = pa.list_(pa.struct([("name", pa.string()), ("value", pa.string())]))
+
+
+def _row_batch(path: str, names: list[str], rows: list[tuple[int, list[str | None]]], error: str | None = None) -> pa.RecordBatch:
+    """Rows of a sheet, each with a value or null for every name."""
+    values = pa.StructArray.from_arrays([pa.array(names * len(rows), pa.string()),
+                                         pa.array([v for _, row in rows for v in row], pa.string())], ["name", "value"])
+    fields = pa.ListArray.from_arrays(pa.array(range(0, len(values) + 1, len(names)) if names else [0] * (len(rows) + 1), pa.int32()), values)
+    return pa.RecordBatch.from_arrays([pa.array([path] * len(rows)), pa.array([n for n, _ in rows], pa.int64()), fields,
+                                       pa.array([error] * len(rows), pa.string())], ["path", "row_no", "fields", "error"])
+
+
+def _decode_rows(sheet_name: str):
+    def sheet_rows(path: str, content: bytes) -> Iterator[pa.RecordBatch]:
+        _require_xlsx(path)
+        book = Workbook(content)
+        part = next((part for name, part in book.sheets if name.strip().lower() == sheet_name.strip().lower()), None)
+        if part is None:
+            raise ValueError(f"no sheet {sheet_name!r}")
+        book.check(part)
+        header: dict[int, str] = {}
+        rows: list[tuple[int, list[str | None]]] = []
+        for row_no, cells in groupby(book.cells(part), key=lambda c: c[0]):
+            texts = {col_no: text for _, col_no, _, text, _ in cells}
+            if row_no == 1:
+                header = dict(sorted(texts.items()))
+                continue
+            rows.append((row_no, [texts.get(c) for c in header]))
+            if len(rows) * (len(header) + 1) >= CELLS_PER_FRAME:
+                yield _row_batch(path, list(header.values()), rows)
+                rows = []
+        yield _row_batch(path, list(header.values()), rows)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for path, content in zip(b["path"].to_pylist(), b["content"]):
+                try:
+                    yield from sheet_rows(path, content.as_py())
+                except Exception as e:  # whatever is wrong with one file must not stop the others
+                    yield _row_batch(path, [], [(0, [])], f"unreadable: {e}")
+    return run
+
+
+def export_rows(files: DataFrame, sheet_name: str) -> DataFrame:
+    """Rows of the named sheet of every workbook: (path, row_no, fields, error).
+
+    `files` is a ``binaryFile`` frame.  The sheet's first row names its columns, and
+    ``fields`` has the name and value of each in sheet order, repeated names too; a
+    blank cell is null.  Letter case and outer white space of the sheet's name do not
+    matter.  A file that cannot be read, or has no such sheet, gives one row with
+    ``error`` set and no fields."""
+    return files.select("path", "content").mapInArrow(
+        _decode_rows(sheet_name), "path string, row_no bigint, fields array<struct<name:string,value:string>>, error string")
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,9 +4,10 @@ booleans, serial dates and sparse cells.  The workbook is made up for the test."
 from __future__ import annotations
 
 import io
+import tracemalloc
 import zipfile
 
-from pricewise.sources import xlsx
+from pricewise.sources import exports, xlsx
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -86,3 +87,43 @@ def test_repeated_header_names_are_kept_apart(spark):
     cells = [(1, 1, "Price"), (1, 2, "Group"), (1, 3, "Price"), (2, 1, "59"), (2, 2, "soap"), (2, 3, "61")]
     frame = spark.createDataFrame([("a.xlsx", 1, "s", r, c, "", text, None, None) for r, c, text in cells], xlsx.CELL_SCHEMA)
     assert [tuple(r)[2:] for r in xlsx.sheet_table(frame, ["Price", "Group", "Price.2"]).collect()] == [("59", "soap", "61")]
+
+
+def _export(rows: str) -> bytes:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets>'
+                   '<sheet name="Pivot" sheetId="1" r:id="rId1"/><sheet name="Raw Data" sheetId="2" r:id="rId2"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{PKG}"><Relationship Id="rId1" Target="worksheets/sheet1.xml"/>'
+                   '<Relationship Id="rId2" Target="worksheets/sheet2.xml"/></Relationships>')
+        z.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{MAIN}"/>')
+        z.writestr("xl/worksheets/sheet2.xml", f'<worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData></worksheet>')
+    return buf.getvalue()
+
+
+def _texts(row: int, *values: str) -> str:
+    cells = "".join(f'<c r="{chr(65 + i)}{row}" t="inlineStr"><is><t>{v}</t></is></c>' for i, v in enumerate(values) if v)
+    return f'<row r="{row}">{cells}</row>'
+
+
+def test_rows_keep_every_column_of_the_named_sheet(spark, tmp_path):
+    good = _export(_texts(1, "Customer", "GAP", "Own field", "Own field", " ") + _texts(2, " a ", "1", "", "x", "y")
+                   + '<row r="7"><c r="C7"><v>35.6</v></c><c r="D7"><v>1e-5</v></c></row>')
+    files = [("a.xlsx", good), ("cut.xlsx", good[:len(good) // 2]), ("notes.xlsx", _workbook()), ("old.xls", b"x"),
+             ("torn.xlsx", _export(_texts(1, "Customer") + "<row"))]
+    df = spark.createDataFrame(files, "path string, content binary")
+    rows, unread = exports.land_export_rows(df, "raw data", str(tmp_path / "rows"))
+    assert [(r.path, r.row_no, [tuple(f) for f in r.fields]) for r in rows.orderBy("row_no").collect()] == [
+        ("a.xlsx", 2, [("Customer", " a "), ("Own field", None), ("Own field", "x")]),
+        ("a.xlsx", 7, [("Customer", None), ("Own field", "35.6"), ("Own field", "0.00001")])]
+    errors = {r.path: r.error for r in unread.collect()}
+    assert set(errors) == {"cut.xlsx", "notes.xlsx", "old.xls", "torn.xlsx"} and "no sheet 'raw data'" in errors["notes.xlsx"]
+
+
+def test_long_sheets_are_decoded_in_bounded_memory():
+    content = _export("".join(_texts(n, "some text", str(n)) for n in range(1, 200_001)))
+    book = xlsx.Workbook(content)
+    tracemalloc.start()
+    assert sum(1 for _ in book.cells("xl/worksheets/sheet2.xml")) == 400_000
+    assert tracemalloc.get_traced_memory()[1] < 8_000_000
+    tracemalloc.stop()
