@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pricewise.functions import cells as fc
 from pricewise.functions import text as ft
 from pricewise.operators import checks as ck
+from pricewise.operators import conflicts
 from pricewise.operators import features as fe
 from pricewise.operators import ratecard as rc
 from pricewise.operators import suggestions as sg
@@ -725,3 +726,20 @@ def publish_single_rate_run(spark, base_dir):
     t = _t(spark, base_dir)
     return runs.publish_single_rate(spark, t, _card(t), work_dir(spark, "single-rate"), AS_OF_DATE,
                                     category=CATEGORY, sales_org=SALES_ORG)
+
+
+def card_revision_impact(spark, base_dir):
+    """What the next quarter's sheet would change in the verdicts of the default one, per customer."""
+    t = _t(spark, base_dir)
+    card = _card(t)
+    return au.card_revision_impact(t, card, au.next_card_sheet(t, card), CATEGORY, TOLERANCE)
+
+
+def conflicting_promo_prices(spark, base_dir):
+    """Stretches of days on which a customer runs one product group at different prices."""
+    lines = _valid_lines(_t(spark, base_dir), ["customer", "product_group", "listed_price", "instore_start", "instore_end"])
+    running = lines.select("customer", ft.strip(F.col("product_group")).alias("product_group"),
+                           ft.ascii_decimal(F.col("listed_price")).alias("price"), F.to_date("instore_start").alias("first"),
+                           F.to_date("instore_end").alias("last"))
+    return conflicts.conflicting_prices(running.filter(
+        "customer is not null and product_group != '' and price > 0 and first <= last"), TOLERANCE)

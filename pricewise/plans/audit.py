@@ -163,6 +163,17 @@ def choose_card_sheet(tables: Tables, file_id: int | None = None,
                      int(row.text_bytes), row.stated_quarter, bool(row.windowed_header))
 
 
+def next_card_sheet(tables: Tables, card: CardSheet) -> CardSheet:
+    """The usable sheet of the same workbook for the next later quarter, else for the
+    one before, else `card` itself.  Of sheets for one quarter the first counts."""
+    quarter = F.concat("_y", "_q").cast("int")
+    now = F.lit(int(card.quarter_loose[-4:] + card.quarter_loose[1]) if card.quarter_loose else None).cast("int")
+    row = (card_sheet_candidates(tables)
+           .filter((F.col("file_id") == card.file_id) & F.col("windowed_header") & F.col("quarter_loose").isNotNull() & (quarter != now))
+           .orderBy(quarter < now, F.abs(quarter - now), "sheet_no").first())
+    return card if row is None else choose_card_sheet(tables, row.file_id, row.sheet_no)
+
+
 def category_scope(category: str) -> Column:
     """Stripped category equals the configured one (case-sensitive)."""
     return strip(F.col("category")) == category
@@ -356,6 +367,22 @@ def audit_all_quarters(tables: Tables, workbook_id: int, category: str,
             .withColumn("justification", verdict).withColumnRenamed("quarter", "quarter_year"))
 
 
+def card_revision_impact(tables: Tables, card: CardSheet, revised: CardSheet, category: str,
+                         tolerance: float = TOLERANCE) -> DataFrame:
+    """Per customer, how the verdicts of the period audit would change with a revised
+    sheet: lines and investment for each pair of verdicts, unchanged ones included.
+    Both sheets judge the same lines, in one pass over them."""
+    card.require_windowed_header()
+    revised.require_windowed_header()
+    judged = audit_lines(tables, all_of(category_scope(category), quarter_scope(card.quarter_loose)), ["investment"])
+    for sheet, verdict in ((card, "verdict_before"), (revised, "verdict_after")):
+        judged = (judge_by_period(judged, sheet.broadcast(period_lookup(sheet.cells(tables))), tolerance)
+                  .withColumnRenamed("justification", verdict).drop("rates", "rate_number", "final_rsp"))
+    invested = F.sum(F.when(~F.isnan("investment"), F.col("investment")))
+    return judged.groupBy("customer", "verdict_before", "verdict_after").agg(
+        F.count("*").alias("lines"), F.coalesce(invested, F.lit(0.0)).alias("investment"))
+
+
 def annotated_exports(tables: Tables, card: CardSheet, category: str,
                       tolerance: float = TOLERANCE) -> DataFrame:
     """The audited lines as they landed, without the noise columns, and the
