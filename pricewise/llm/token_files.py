@@ -2,7 +2,7 @@
 
 Documents are encoded in order of doc_id and packed into blocks. Each block is
 compressed by Re-Pair: pairs of symbols that occur often are replaced by new
-symbols, again and again. It stores the pair behind every new symbol and how
+symbols until no pair is frequent. It stores the pair behind every new symbol and how
 many ids the symbol expands to, so a document's symbols are found by counting
 and expanded without the rest of the block.
 
@@ -33,8 +33,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK_IDS = 1 << 20
-ROUNDS = 4
 NEW_PER_ROUND = 4000
+SLOT_BITS = 17
 LEAST_COUNT = 16
 CACHED_WORDS = 1_000_000
 LATIN_END = 0x180  # code point behind the Latin letters of European languages
@@ -43,46 +43,64 @@ SCHEMA = ("part int, first_id long, ids long, doc_ids binary, lengths binary, ba
           "symbols binary")
 
 
+def pair_codes(left: np.ndarray, right: np.ndarray, wide: bool) -> np.ndarray:
+    """One number per pair of symbols; half as long if no symbol needs more than 16 bits."""
+    kind, shift = (np.uint64, 32) if wide else (np.uint32, 16)
+    return left.astype(kind) << kind(shift) | right.astype(kind)
+
+
+def slots(codes: np.ndarray) -> np.ndarray:
+    """Places of pairs in a table of 2**SLOT_BITS entries."""
+    kind = codes.dtype.type
+    return codes * kind(0x9E3779B1) >> kind(32 - SLOT_BITS) & kind((1 << SLOT_BITS) - 1)
+
+
+def frequent(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs that occur LEAST_COUNT times or more, and how many times more than that."""
+    ordered = np.sort(codes)
+    often = ordered[LEAST_COUNT - 1:][ordered[LEAST_COUNT - 1:] == ordered[:max(0, len(ordered) - LEAST_COUNT + 1)]]
+    first = np.flatnonzero(np.concatenate((often[:1] == often[:1], often[1:] != often[:-1])))
+    return often[first], np.diff(first, append=len(often)) - 1
+
+
 def compress(ids: np.ndarray, end: int) -> tuple[int, np.ndarray, np.ndarray]:
     """(base, pairs, symbols) of Re-Pair over ids that close documents with `end`.
 
-    Each round counts all pairs and replaces the most frequent ones from left
-    to right. A pair never starts with a symbol that closes a document, so every
-    document begins with a symbol of its own."""
+    Each round counts all pairs and replaces the most frequent ones from left to
+    right, until none occurs LEAST_COUNT times. A pair never starts with a symbol
+    that closes a document, so every document begins with a symbol of its own."""
     base = max(int(ids.max(initial=0)), end) + 1
-    pairs, symbols, highest = np.zeros((0, 2), np.int64), ids.astype(np.int64), base
+    pairs, symbols, highest = np.zeros((0, 2), np.int64), ids.astype(np.uint32), base
     closes = np.arange(base) == end
-    for _ in range(ROUNDS):
+    while True:
+        wide = highest > 1 << 16
+        codes = pair_codes(symbols[:-1], symbols[1:], wide)
+        found, counts = frequent(codes)
+        shift = found.dtype.type(32 if wide else 16)
+        open_ended = ~closes[(found >> shift).astype(np.int64)]
+        found, counts = found[open_ended], counts[open_ended]
+        if not len(found):
+            return base, pairs, symbols
         room = min(NEW_PER_ROUND, (1 << 16) - highest if highest < 1 << 16 else NEW_PER_ROUND)
-        left, right = symbols[:-1], symbols[1:]
-        codes = (left << 32 | right if highest > 1 << 16 else left.astype(np.uint32) << 16 | right.astype(np.uint32))
-        found, counts = np.unique(codes[~closes[left]], return_counts=True)
-        found, counts = found[counts >= LEAST_COUNT], counts[counts >= LEAST_COUNT]
-        if not len(found) or room < 1:
-            break
-        found = np.sort(found[np.argsort(-counts, kind="stable")[:room]])
-        shift = 32 if highest > 1 << 16 else 16
-        new = np.stack((found >> shift, found & ((1 << shift) - 1)), axis=1).astype(np.int64)
-        symbols = replace_pairs(symbols, new, highest)
+        found = found[np.argsort(-counts, kind="stable")[:room]]
+        found = np.sort(found[np.unique(slots(found), return_index=True)[1]])  # the others' turn comes next round
+        new = np.stack((found >> shift, found & (found.dtype.type(1) << shift) - found.dtype.type(1)), axis=1).astype(np.int64)
+        symbols = replace_pairs(symbols, codes, found, highest)
         pairs, highest = np.concatenate((pairs, new)), highest + len(new)
         closes = np.concatenate((closes, closes[new[:, 1]]))
-    return base, pairs, symbols
-
-
-def replace_pairs(symbols: np.ndarray, new: np.ndarray, first: int) -> np.ndarray:
-    """`symbols` with the n-th pair of `new` replaced by first + n, leftmost first."""
-    place = np.zeros((2, first), np.int32)  # rank of a symbol among the left or right sides of `new`, from 1
-    sides = [np.unique(new[:, k]) for k in (0, 1)]
-    for k in (0, 1):
-        place[k, sides[k]] = np.arange(1, len(sides[k]) + 1)
-    table = np.zeros((len(sides[0]) + 1, len(sides[1]) + 1), np.int32)
-    table[place[0, new[:, 0]], place[1, new[:, 1]]] = np.arange(first, first + len(new))
-    hits = table[place[0, symbols[:-1]], place[1, symbols[1:]]]
-    at = np.flatnonzero(hits)
+
+
+def replace_pairs(symbols: np.ndarray, codes: np.ndarray, new: np.ndarray, first: int) -> np.ndarray:
+    """`symbols`, whose pairs are `codes`, with the n-th pair of `new` replaced by first + n, leftmost first."""
+    table = np.zeros(1 << SLOT_BITS, np.uint16)
+    table[slots(new)] = np.arange(1, len(new) + 1)
+    number = table[slots(codes)]
+    at = np.flatnonzero(number)
+    at = at[new[number[at] - 1] == codes[at]]
     run = np.concatenate(([True], np.diff(at) > 1)) if len(at) else np.zeros(0, bool)
-    at = at[(np.arange(len(at)) - np.flatnonzero(run)[np.cumsum(run) - 1]) % 2 == 0]  # of overlapping pairs every other
+    at = at[(np.arange(len(at)) - np.flatnonzero(run)[np.cumsum(run) - 1]) & 1 == 0]  # of overlapping pairs every other
     symbols, keep = symbols.copy(), np.ones(len(symbols), bool)
-    symbols[at], keep[at + 1] = hits[at], False
+    symbols[at], keep[at + 1] = number[at] + np.uint32(first - 1), False
     return symbols[keep]
 
 
@@ -227,7 +245,8 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
         for row in b.to_pylist():
             block = Block(row)
-            sums = [zlib.crc32(block.ids(n).astype("<u4")) for n in range(len(block.lengths))]
+            ids = expand(block.symbols, block.base, block.pairs).astype("<u4")  # all documents of the block at once
+            sums = [zlib.crc32(ids[a:a + n]) for a, n in zip(block.starts.tolist(), block.lengths.tolist())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([None if d == NO_ID else d for d in block.doc_ids.tolist()], pa.int64()),
                  pa.array(block.starts + row["start"]), pa.array(block.lengths.astype(np.int64)), pa.array(sums, pa.int64())],

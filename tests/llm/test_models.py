@@ -131,3 +131,18 @@ def test_words_encode_apart_as_they_do_in_texts():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     by_word, whole = (token_files.Encoder(path, by_word)(texts) for by_word in (True, False))
     assert all(np.array_equal(a, b) for a, b in zip(by_word, whole))
+
+
+def test_pairs_are_replaced_until_none_is_frequent():
+    r = np.random.default_rng(3)
+    phrase = r.integers(2, 300, 40)
+    ids = np.concatenate([np.r_[phrase[:r.integers(1, 40)], r.integers(2, 300, 9), 1] for _ in range(2000)] + [np.zeros(999, int)]).astype(np.uint32)
+    for high in (0, 70_000):  # also symbols of more than 16 bits
+        base, pairs, symbols = token_files.compress(ids + np.uint32(high), 1 + high)
+        assert (token_files.expand(symbols, base, pairs) == ids + high).all()
+        found, counts = np.unique(np.c_[symbols[:-1], symbols[1:]], axis=0, return_counts=True)
+        closing = token_files.expansion_sizes(base, pairs) > 0
+        last = {base + n for n, right in enumerate(pairs[:, 1].tolist()) if token_files.expand(np.array([right]), base, pairs)[-1] == 1 + high}
+        assert closing.all() and all(n < token_files.LEAST_COUNT or left in last | {1 + high}
+                                     for (left, _), n in zip(found.tolist(), counts.tolist()))
+        assert token_files.expansion_sizes(base, pairs).max() > 16
