@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricewise.llm.rows import without
 from pricewise.llm.scratch import settled
 
 EDIT_RATE = 0.05
@@ -139,5 +140,4 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, edit_rate: float = EDIT_
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """`docs` without those that hold a benchmark item; rows without a doc_id stay."""
-    found = contaminated(docs, benchmark, **options).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, contaminated(docs, benchmark, **options))

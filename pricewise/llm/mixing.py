@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricewise.llm.rows import repeated
 from pricewise.llm.scratch import settled
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -138,7 +139,4 @@ def take_copies(docs: DataFrame, **options) -> DataFrame:
 
     Rows that repeat one doc_id are taken alike, as often as the first of them;
     rows without a doc_id stay as they are."""
-    copies = mix(docs, **options).groupBy("doc_id").agg(F.min("copies").alias("_copies"))
-    times = F.when(F.col("doc_id").isNull(), 1).otherwise(F.col("_copies"))
-    return (docs.join(copies, "doc_id", "left").withColumn("_copy", F.explode(F.array_repeat(F.lit(1), times)))
-            .select(*docs.columns))
+    return repeated(docs, mix(docs, **options).groupBy("doc_id").agg(F.min("copies").alias("copies")))

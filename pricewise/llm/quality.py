@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricewise.llm.rows import without
+
 BITS = 18
 ORDERS = (1, 2, 3)
 SAMPLE_ROWS = 12_000
@@ -130,5 +132,4 @@ def scores(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -
 
 def drop_poor(docs: DataFrame, labels: DataFrame, least: float = 0.5, **options) -> DataFrame:
     """`docs` without those that score under `least`; rows without a doc_id stay."""
-    poor = scores(docs, labels, **options).filter(F.col("score") < least).select("doc_id").distinct()
-    return docs.join(poor, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, scores(docs.select("doc_id", "text"), labels, **options).filter(F.col("score") < least))

@@ -49,8 +49,9 @@ def token_id_files(spark: SparkSession, base_dir: str, vocabulary: str | None =
 
     `vocabulary` defaults to word_bpe_49k.json in the folder that TOKENIZER_DIR names."""
     path = shared_path(spark, "token-ids")
+    own = vocabulary is None  # this one is known to encode words apart as it does in texts
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    token_files.write_token_files(table(spark, base_dir, "documents"), path, vocabulary, end=1, by_word=True)
+    token_files.write_token_files(table(spark, base_dir, "documents"), path, vocabulary, end=1, by_word=own)
     return token_files.token_index(spark, path)
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.llm.components import connected_components
+from pricewise.llm.rows import without
 from pricewise.llm.scratch import settled
 
 SHINGLE_WORDS = 4
@@ -243,5 +244,4 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits:
     """`docs` without the documents that repeat another one: of each group the
     document with the smallest doc_id stays. Rows without a doc_id stay, and
     rows that repeat one doc_id stay or go together."""
-    later = near_duplicates(docs, words, max_bits).filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, near_duplicates(docs, words, max_bits).filter("doc_id != component_id"))
