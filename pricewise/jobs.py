@@ -1,10 +1,11 @@
 """Ready-to-run jobs over the landed tables under one base path.
 
 Each function takes ``(spark, base_dir)`` and returns a DataFrame.  Audits and
-ingestion write their tables first and return what reads back.  Run parameters default to choices derived from the data: the category
-``HOME CARE``, the sales organisation ``4100``, the usable rate-card sheet
-naming the latest quarter, the newest valid export.  The library functions
-they call take every parameter explicitly.
+ingestion write their tables first and return what reads back.  Run parameters
+default to choices derived from the data: the category ``HOME CARE``, the sales
+organisation ``4100``, the usable rate-card sheet naming the latest quarter, the
+newest valid export.  The library functions they call take every parameter
+explicitly.
 """
 
 from __future__ import annotations
