@@ -1,10 +1,10 @@
 """Dropping lines that nearly repeat a line elsewhere.
 
-Lines are compared as sets of character shingles. MinHash signatures put
-similar lines into common buckets: ten bands of four values miss a pair of
-similarity 0.8 once in two hundred times. Within a bucket the true Jaccard
-similarity decides, linked lines form components, and of each component only
-the first line stays."""
+Equal lines first become one row. Lines are compared as sets of character
+shingles. MinHash signatures put similar lines into common buckets: thirteen
+bands of five values miss a pair of similarity 0.8 six times in a thousand.
+Within a bucket the true Jaccard similarity decides, linked lines form
+components, and of each component only the first line stays."""
 
 from __future__ import annotations
 
@@ -21,7 +21,8 @@ from pricewise.llm.scratch import settled
 
 SHINGLE_CHARS = 5  # a changed letter costs as many shingles; at 0.8 lines of 49 characters bear one
 LEAST_SIMILARITY = 0.8
-BANDS, ROWS = 10, 4
+BANDS, ROWS = 13, 5
+LINES_AT_ONCE = 200  # their shingles fit a processor's cache
 SKETCH_BITS = 2048
 MULTIPLIERS = np.random.default_rng(11).integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
 
@@ -30,11 +31,11 @@ def shingles(line: str, chars: int) -> set[str]:
     return {line[i:i + chars] for i in range(max(1, len(line) - chars + 1))}
 
 
-def signatures(lines: list[str], chars: int) -> np.ndarray:
-    """One row of MinHash values per line.
+def hashed(lines: list[str], chars: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all shingles of some lines, and where each line's begin and end among them.
 
-    All lines are hashed in one array: a rolling combination of `chars` code
-    points, of which each multiplier gives another order."""
+    All lines are hashed in one array by a rolling combination of `chars` code
+    points. Hashes between a line's end and the next one's begin belong to none."""
     padded = [line + "\0" * (chars - len(line)) for line in lines]
     sizes = np.array([len(p) for p in padded])
     points = np.frombuffer("".join(padded).encode("utf-32-le", "surrogatepass"), np.uint32)
@@ -43,38 +44,47 @@ def signatures(lines: list[str], chars: int) -> np.ndarray:
         mixed = (mixed ^ points[k:len(mixed) + k]) * np.uint32(0x01000193)
     mixed ^= mixed >> np.uint32(15)
     ends = np.cumsum(sizes)
-    bounds = np.stack((ends - sizes, ends - chars + 1), axis=1).ravel()  # shingles stay within their line
-    bounds = bounds[:-1] if bounds[-1] == len(mixed) else bounds
-    return np.stack([np.minimum.reduceat(mixed * m, bounds)[::2] for m in MULTIPLIERS], axis=1)
+    return mixed, np.stack((ends - sizes, ends - chars + 1), axis=1)
 
 
-def distinct_lines(batch: pa.RecordBatch) -> tuple[np.ndarray, list[str]]:
-    """Ids and texts of the different lines in a batch of (line_id, line)."""
-    ids, first = np.unique(batch.column(0).to_numpy(), return_index=True)
-    return ids, batch.column(1).take(pa.array(first)).to_pylist()
+def signatures(lines: list[str], chars: int) -> np.ndarray:
+    """One row of MinHash values per line; each multiplier puts the shingles into another order."""
+    mixed, bounds = hashed(lines, chars)
+    bounds = bounds.ravel()[:-1]  # the last line goes on to the end
+    ordered, values = np.empty_like(mixed), np.empty((len(MULTIPLIERS), len(lines)), np.uint32)
+    for n, m in enumerate(MULTIPLIERS):
+        np.multiply(mixed, m, out=ordered)
+        values[n] = np.minimum.reduceat(ordered, bounds)[::2]
+    return values.T
+
+
+def sketches(lines: list[str], chars: int) -> list[tuple[int, int]]:
+    """Per line: its shingles thrown onto SKETCH_BITS bits, and the most shingles that share a bit with another."""
+    mixed, bounds = hashed(lines, chars)
+    found = []
+    for first, end in bounds.tolist():
+        bits = np.zeros(SKETCH_BITS, bool)
+        bits[mixed[first:end] % SKETCH_BITS] = True
+        number = int.from_bytes(np.packbits(bits).tobytes())
+        found.append((number, end - first - number.bit_count()))
+    return found
 
 
 def _bands(chars: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            ids, lines = distinct_lines(b)
-            for i in range(0, len(ids), 1000):
-                values = signatures(lines[i:i + 1000], chars).astype(np.uint64).reshape(-1, BANDS, ROWS)
+            for i in range(0, b.num_rows, LINES_AT_ONCE):
+                ids, lines = b.column(0)[i:i + LINES_AT_ONCE].to_numpy(), b.column(1)[i:i + LINES_AT_ONCE].to_pylist()
+                values = signatures(lines, chars).astype(np.uint64).reshape(-1, BANDS, ROWS)
                 keys = np.arange(BANDS, dtype=np.uint64) * np.ones((len(values), 1), np.uint64)
                 for row in range(ROWS):
                     keys = (keys ^ values[:, :, row]) * np.uint64(0x9E3779B97F4A7C15)
                     keys ^= keys >> np.uint64(32)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)),
-                                                  pa.array(np.repeat(ids[i:i + 1000], BANDS))], ["key", "line_id"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(ids, BANDS))],
+                                                 ["key", "line_id"])
     return run
 
 
-def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for b in batches:
-        ids, lines = distinct_lines(b)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(lines, pa.string())], ["line_id", "line"])
-
-
 def _buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(bucket, line_id) of keys with several lines, from rows sorted by both.
 
@@ -103,37 +113,32 @@ def _buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield found(keys, ids)
 
 
-def sketch(own: set[str]) -> int:
-    """Shingles thrown onto SKETCH_BITS bits. A bit that another sketch lacks
-    stands for at least one shingle that the other line lacks."""
-    bits = 0
-    for shingle in own:
-        bits |= 1 << hash(shingle) % SKETCH_BITS
-    return bits
-
-
-def bucket_links(members: Iterable[tuple[int, str]], chars: int, least: float) -> Iterator[tuple[int, int]]:
+def bucket_links(members: list[tuple[int, str]], chars: int, least: float) -> Iterator[tuple[int, int]]:
     """Links that join the members of a bucket exactly as all their similar pairs would.
 
     Each line is compared with the groups found so far until one line of a
     group is similar; all groups that it meets become one. The sketches bound
-    the shingles that two lines share from above, which spares most lines that
-    are not similar the exact comparison."""
-    groups: list[list[tuple[int, set[str], int]]] = []
-    for line_id, line in members:
-        own, apart = shingles(line, chars), []
-        bits = sketch(own)
-        hidden = len(own) - bits.bit_count()
-        met = [(line_id, own, bits)]
+    the similarity of two lines from above, which spares most lines that are
+    not similar the exact comparison."""
+    sets: dict[int, set[str]] = {}
+
+    def shingles_of(n: int) -> set[str]:
+        if n not in sets:
+            sets[n] = shingles(members[n][1], chars)
+        return sets[n]
+
+    bits = sketches([line for _, line in members], chars)
+    groups: list[list[int]] = []
+    for n, (own_bits, hidden) in enumerate(bits):
+        apart, met = [], [n]
         for group in groups:
-            for other, theirs, their_bits in group:
-                both = len(own) + len(theirs)
-                most = min(len(theirs), hidden + (bits & their_bits).bit_count())
-                if most < least * (both - most):
+            for other in group:
+                theirs = bits[other][0]
+                if (own_bits & theirs).bit_count() + hidden < least * (own_bits | theirs).bit_count():
                     continue
-                common = len(own & theirs)
-                if common >= least * (both - common):
-                    yield line_id, other
+                common = len(shingles_of(n) & shingles_of(other))
+                if common >= least * (len(sets[n]) + len(sets[other]) - common):
+                    yield members[n][0], members[other][0]
                     met += group
                     break
             else:
@@ -177,11 +182,9 @@ def fuzzy_lines(docs: DataFrame, chars: int = SHINGLE_CHARS, least: float = LEAS
     doc_id come first, and repeated rows keep the same lines. Null and empty
     texts have no lines."""
     lines = lines_of(docs)
-    named = lines.select("line_id", "line")
-    buckets = settled(named.mapInArrow(_bands(chars), "key long, line_id long").repartition("key")
-                      .sortWithinPartitions("key", "line_id").mapInArrow(_buckets, "bucket long, line_id long").distinct())
-    texts = (named.join(buckets.select("line_id").distinct(), "line_id", "left_semi").select("line_id", "line")
-             .mapInArrow(_texts, "line_id long, line string").dropDuplicates(["line_id"]))
+    texts = lines.select("line_id", "line").dropDuplicates(["line_id"])
+    buckets = (texts.mapInArrow(_bands(chars), "key long, line_id long").repartition("key")
+               .sortWithinPartitions("key", "line_id").mapInArrow(_buckets, "bucket long, line_id long").distinct())
     links = (buckets.join(texts, "line_id").select("bucket", "line_id", "line").repartition("bucket")
              .sortWithinPartitions("bucket", "line_id").mapInArrow(_links(chars, least), "a long, b long"))
     groups = connected_components(links).withColumnRenamed("node", "line_id")

@@ -191,6 +191,29 @@ def test_fuzzy_lines_match_brute_force(spark, chars):
         firsts[x.component] = x
 
 
+def test_bands_find_nearly_all_similar_lines():
+    r = random.Random(6)
+    pairs = []
+    while len(pairs) < 2000:
+        line = prose(len(pairs), 25)
+        near = list(line)
+        for k in r.sample(range(len(line)), max(1, len(line) // 50)):
+            near[k] = r.choice("xyz")
+        a, b = fuzzy_lines.shingles(line, 5), fuzzy_lines.shingles("".join(near), 5)
+        if 0.8 <= len(a & b) / len(a | b) < 0.9:
+            pairs.append((line, "".join(near)))
+        else:
+            pairs.append((line, line))
+    batch = pa.RecordBatch.from_pydict({"line_id": range(2 * len(pairs)), "line": [line for pair in pairs for line in pair]})
+    keys = [set() for _ in range(2 * len(pairs))]
+    for b in fuzzy_lines._bands(5)([batch]):
+        for key, line_id in zip(*(c.to_pylist() for c in b.columns)):
+            keys[line_id].add(key)
+    near = [n for n, (a, b) in enumerate(pairs) if a != b]
+    assert len(near) > 500
+    assert sum(bool(keys[2 * n] & keys[2 * n + 1]) for n in near) >= 0.985 * len(near)
+
+
 def test_patience_alignment_and_notices(spark):
     assert licenses.align("a b c d e".split(), "x a c b d e".split()) in (
         [(0, 1), (1, 3), (3, 4), (4, 5)], [(0, 1), (2, 2), (3, 4), (4, 5)])
