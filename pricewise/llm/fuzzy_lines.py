@@ -9,20 +9,21 @@ components, and of each component only the first line stays."""
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.llm.components import connected_components
 from pricewise.llm.scratch import settled
+from pricewise.llm.words import slices
 
 SHINGLE_CHARS = 5  # a changed letter costs as many shingles; at 0.8 lines of 49 characters bear one
 LEAST_SIMILARITY = 0.8
 BANDS, ROWS = 13, 5
-LINES_AT_ONCE = 200  # their shingles fit a processor's cache
+SLICE_BYTES = 1 << 17  # lines worked on at once; their shingles fit a processor's cache
 SKETCH_BITS = 2048
 MULTIPLIERS = np.random.default_rng(11).integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
 
@@ -61,34 +62,33 @@ def signatures(lines: list[str], chars: int) -> np.ndarray:
 def sketches(lines: list[str], chars: int) -> list[tuple[int, int]]:
     """Per line: its shingles thrown onto SKETCH_BITS bits, and the most shingles that share a bit with another."""
     mixed, bounds = hashed(lines, chars)
-    found = []
-    for first, end in bounds.tolist():
-        bits = np.zeros(SKETCH_BITS, bool)
-        bits[mixed[first:end] % SKETCH_BITS] = True
-        number = int.from_bytes(np.packbits(bits).tobytes())
-        found.append((number, end - first - number.bit_count()))
-    return found
+    sizes = bounds[:, 1] - bounds[:, 0]
+    before = np.cumsum(sizes) - sizes
+    places = np.arange(sizes.sum()) + np.repeat(bounds[:, 0] - before, sizes)
+    bits = np.zeros((len(lines), SKETCH_BITS), bool)
+    bits[np.repeat(np.arange(len(lines)), sizes), mixed[places] % SKETCH_BITS] = True
+    numbers = [int.from_bytes(row.tobytes()) for row in np.packbits(bits, axis=1)]
+    return [(number, size - number.bit_count()) for number, size in zip(numbers, sizes.tolist())]
 
 
 def _bands(chars: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            for i in range(0, b.num_rows, LINES_AT_ONCE):
-                ids, lines = b.column(0)[i:i + LINES_AT_ONCE].to_numpy(), b.column(1)[i:i + LINES_AT_ONCE].to_pylist()
-                values = signatures(lines, chars).astype(np.uint64).reshape(-1, BANDS, ROWS)
-                keys = np.arange(BANDS, dtype=np.uint64) * np.ones((len(values), 1), np.uint64)
-                for row in range(ROWS):
-                    keys = (keys ^ values[:, :, row]) * np.uint64(0x9E3779B97F4A7C15)
-                    keys ^= keys >> np.uint64(32)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(ids, BANDS))],
-                                                 ["key", "line_id"])
+        for b in slices(batches, "line", SLICE_BYTES):
+            values = signatures(b.column(1).to_pylist(), chars).astype(np.uint64).reshape(-1, BANDS, ROWS)
+            keys = np.arange(BANDS, dtype=np.uint64) * np.ones((len(values), 1), np.uint64)
+            for row in range(ROWS):
+                keys = (keys ^ values[:, :, row]) * np.uint64(0x9E3779B97F4A7C15)
+                keys ^= keys >> np.uint64(32)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)),
+                                              pa.array(np.repeat(b.column(0).to_numpy(), BANDS))], ["key", "line_id"])
     return run
 
 
 def _buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(bucket, line_id) of keys with several lines, from rows sorted by both.
 
-    A bucket is named by its members, so keys with the same lines give equal rows."""
+    A bucket is named by its smallest line, so the keys that lines share give
+    one bucket with the members of all of them, and few lines come twice."""
     def found(keys: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
         new = np.concatenate(([True], (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])))
         keys, ids = keys[new], ids[new]
@@ -96,7 +96,7 @@ def _buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, members = [], []
         for i in np.flatnonzero(np.diff(edge) > 1):
             own = ids[edge[i]:edge[i + 1]]
-            names.append(np.full(len(own), xxhash.xxh64_intdigest(own.tobytes()), np.uint64).view(np.int64))
+            names.append(np.full(len(own), own[0]))
             members.append(own)
         none = [np.zeros(0, np.int64)]
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(names or none)), pa.array(np.concatenate(members or none))],
@@ -113,8 +113,8 @@ def _buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield found(keys, ids)
 
 
-def bucket_links(members: list[tuple[int, str]], chars: int, least: float) -> Iterator[tuple[int, int]]:
-    """Links that join the members of a bucket exactly as all their similar pairs would.
+def bucket_links(members: list[tuple[int, str, tuple[int, int]]], chars: int, least: float) -> Iterator[tuple[int, int]]:
+    """Links that join the members of a bucket, each (line_id, line, sketch), exactly as all their similar pairs would.
 
     Each line is compared with the groups found so far until one line of a
     group is similar; all groups that it meets become one. The sketches bound
@@ -127,13 +127,12 @@ def bucket_links(members: list[tuple[int, str]], chars: int, least: float) -> It
             sets[n] = shingles(members[n][1], chars)
         return sets[n]
 
-    bits = sketches([line for _, line in members], chars)
     groups: list[list[int]] = []
-    for n, (own_bits, hidden) in enumerate(bits):
+    for n, (_, _, (own_bits, hidden)) in enumerate(members):
         apart, met = [], [n]
         for group in groups:
             for other in group:
-                theirs = bits[other][0]
+                theirs = members[other][2][0]
                 if (own_bits & theirs).bit_count() + hidden < least * (own_bits | theirs).bit_count():
                     continue
                 common = len(shingles_of(n) & shingles_of(other))
@@ -148,20 +147,24 @@ def bucket_links(members: list[tuple[int, str]], chars: int, least: float) -> It
 
 def _links(chars: int, least: float):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def found(members: list[tuple[int, str]]) -> pa.RecordBatch:
-            pairs = list(bucket_links(members, chars, least))
-            return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
-
         bucket, members = None, []
-        for b in batches:
-            for name, line_id, line in zip(*(c.to_pylist() for c in b.columns)):
-                if name != bucket:
-                    if members:
-                        yield found(members)
-                    bucket, members = name, []
-                members.append((line_id, line))
-        if members:
-            yield found(members)
+
+        def found(batch: pa.RecordBatch | None) -> Iterator[tuple[int, int]]:
+            """Links of the buckets that end before the last row of `batch`, or of the last bucket."""
+            nonlocal bucket, members
+            if batch is not None:
+                names, ids, lines = (c.to_pylist() for c in batch.columns)
+                for name, *member in zip(names, ids, lines, sketches(lines, chars)):
+                    if name != bucket:
+                        yield from bucket_links(members, chars, least)
+                        bucket, members = name, []
+                    members.append(tuple(member))
+            else:
+                yield from bucket_links(members, chars, least)
+
+        for b in chain(slices(batches, "line", SLICE_BYTES), [None]):
+            pairs = list(found(b))
+            yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
     return run
 
 

@@ -33,14 +33,14 @@ def split_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").split()
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose `text` is short enough to work on at once."""
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts in `column` are short enough to work on at once."""
     for b in batches:
-        ends = np.cumsum(pc.binary_length(b["text"]).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        ends = np.cumsum(pc.binary_length(b[column]).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
         first = 0
         while first < b.num_rows:
             before = ends[first - 1] if first else 0
-            last = max(first + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+            last = max(first + 1, int(np.searchsorted(ends, before + size, "right")))
             yield b.slice(first, last - first)
             first = last
 
