@@ -30,9 +30,14 @@ class Manifest:
         return f"{self.root}/runs/{uuid.uuid4().hex}"
 
     def publish(self, key: str, version: str, folder: str, counts: Mapping[str, int]) -> None:
-        """Make the tables in `folder` readable: one file, which appears whole or not at all."""
-        line = (key, version, folder, dt.datetime.now(), dict(counts))
-        self.spark.createDataFrame([line], LINE).coalesce(1).write.mode("append").parquet(f"{self.root}/manifest")
+        """Make the tables in `folder` readable."""
+        self.publish_all({key: (folder, counts)}, version)
+
+    def publish_all(self, runs: Mapping[str, tuple[str, Mapping[str, int]]], version: str) -> None:
+        """Make the (folder, counts) of several keys readable at once: one file, which appears whole or not at all."""
+        now = dt.datetime.now()
+        lines = [(key, version, folder, now, dict(counts)) for key, (folder, counts) in runs.items()]
+        self.spark.createDataFrame(lines, LINE).coalesce(1).write.mode("append").parquet(f"{self.root}/manifest")
 
     def visible(self) -> DataFrame:
         """The readable run of every key: of the last version, the one published last."""

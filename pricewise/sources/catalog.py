@@ -46,9 +46,17 @@ def file_role(name: Column, other=None) -> Column:
 
 
 def _recency(df: DataFrame) -> DataFrame:
-    # One row per file: the ranking window holds the file catalogue, not data rows.
-    w = Window.orderBy(F.desc("modified_at"), F.asc("file_id"))
-    return df.withColumn("recency", F.row_number().over(w).cast("bigint"))
+    """Number files from the newest on: those of later hours, plus the place within the hour.
+
+    Only the hours, one row each, are ranked in one task."""
+    hour = F.date_trunc("hour", "modified_at")
+    later = Window.orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -1)
+    hours = (df.groupBy(hour.alias("at")).agg(F.count(F.lit(1)).alias("files"))
+             .select("at", F.coalesce(F.sum("files").over(later), F.lit(0)).alias("newer")))
+    within = Window.partitionBy("hour").orderBy(F.desc("modified_at"), F.asc("file_id"))
+    return (df.withColumn("hour", hour).withColumn("place", F.row_number().over(within))
+            .join(hours, F.col("hour").eqNullSafe(F.col("at")))
+            .select(*df.columns, (F.col("newer") + F.col("place")).cast("bigint").alias("recency")))
 
 
 def workbook_discovery(workbook_files: DataFrame, folder: str,
