@@ -25,6 +25,7 @@ LEAST_SIMILARITY = 0.8
 BANDS, ROWS = 13, 5
 SLICE_BYTES = 1 << 17  # lines worked on at once; their shingles fit a processor's cache
 SKETCH_BITS = 2048
+FEW_LINES = 32  # up to so many lines of a bucket are compared one by one
 MULTIPLIERS = np.random.default_rng(11).integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
 
 
@@ -113,6 +114,33 @@ def _buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield found(keys, ids)
 
 
+def many_links(members: list[tuple[int, str, tuple[int, int]]], chars: int, least: float) -> Iterator[tuple[int, int]]:
+    """Links that join the members of a large bucket, as ``bucket_links`` gives them.
+
+    One operation on all sketches bounds how many shingles a line shares with each line
+    before it. The most promising are compared exactly, one of each group that is found."""
+    numbers: dict[str, int] = {}
+    sets = [np.array([numbers.setdefault(s, len(numbers)) for s in shingles(line, chars)]) for _, line, _ in members]
+    sizes = np.array([len(s) for s in sets])
+    bits = np.frombuffer(b"".join(b.to_bytes(SKETCH_BITS // 8) for _, _, (b, _) in members), np.uint64).reshape(len(members), -1)
+    hidden = sizes - np.bitwise_count(bits).sum(axis=1, dtype=np.int64)  # shingles without a bit of their own
+    group, own = np.arange(len(members)), np.zeros(len(numbers), bool)
+    for n in range(1, len(members)):
+        most = np.bitwise_count(bits[:n] & bits[n]).sum(axis=1, dtype=np.int64) + np.minimum(hidden[:n], hidden[n])
+        spare = most * (1 + least) - least * (sizes[:n] + sizes[n])
+        left = np.flatnonzero(spare > -1e-6)
+        left = left[np.argsort(-spare[left])]
+        own[sets[n]] = True
+        while len(left):
+            other, left = left[0], left[1:]
+            common = np.count_nonzero(own[sets[other]])
+            if common >= least * (sizes[n] + sizes[other] - common):
+                yield members[n][0], members[other][0]
+                left = left[group[left] != group[other]]
+                group[group == group[other]] = n
+        own[sets[n]] = False
+
+
 def bucket_links(members: list[tuple[int, str, tuple[int, int]]], chars: int, least: float) -> Iterator[tuple[int, int]]:
     """Links that join the members of a bucket, each (line_id, line, sketch), exactly as all their similar pairs would.
 
@@ -120,6 +148,9 @@ def bucket_links(members: list[tuple[int, str, tuple[int, int]]], chars: int, le
     group is similar; all groups that it meets become one. The sketches bound
     the similarity of two lines from above, which spares most lines that are
     not similar the exact comparison."""
+    if len(members) > FEW_LINES:
+        yield from many_links(members, chars, least)
+        return
     sets: dict[int, set[str]] = {}
 
     def shingles_of(n: int) -> set[str]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -251,3 +252,27 @@ def test_notices_give_the_license_and_version_that_are_named(text, found):
              for wording in ([given] if isinstance(given, str) else given)]
     batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": [f"{prose(1, 20)} {text} {prose(2, 20)}"]})
     assert sorted(next(licenses._scan(known)([batch])).to_pydict()["license"]) == found
+
+
+def test_large_buckets_of_lines_are_joined_as_all_their_pairs_would():
+    rng = np.random.default_rng(5)
+    words = ["".join(rng.choice(list("abcdefgh"), 5)) for _ in range(300)]  # made up for the test
+    base, lines = [rng.choice(words, 30) for _ in range(3)], set()
+    while len(lines) < 150:
+        line = base[len(lines) % 3].copy()
+        edits = rng.integers(1, 6)
+        line[rng.choice(30, edits, replace=False)] = rng.choice(words, edits)
+        lines.add(" ".join(line))
+    lines = sorted(lines)
+    sets = [fuzzy_lines.shingles(line, 5) for line in lines]
+    pairs = [(a, b) for a in range(150) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+
+    def groups(links):
+        group = list(range(150))
+        for a, b in links:
+            group = [group[a] if g == group[b] else g for g in group]
+        return [group.index(g) for g in group]
+
+    links = list(fuzzy_lines.many_links(list(zip(range(150), lines, fuzzy_lines.sketches(lines, 5))), 5, 0.8))
+    assert groups(links) == groups(pairs) and 3 < len(set(groups(pairs))) < 150
+    assert set(links) <= set(pairs) and len(links) == 150 - len(set(groups(pairs)))  # no link joins what is joined already
