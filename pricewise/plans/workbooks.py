@@ -9,6 +9,7 @@ tables.  From there the same lazy audit plan runs as on Parquet tables.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ def land_folder(spark: SparkSession, folder: str, file_ids: DataFrame | None = N
     """Decode a folder's exports and rate cards into landed-table frames.
 
     ``file_ids`` maps ``file_name`` to ``file_id``; without it a file's id is
-    the 64-bit hash of its path.  The decoded cells are written once under
+    the 64-bit hash of its path.  The decoded rows and cells are written once under
     the session's work folder (``spark.checkpoint.dir``)."""
     listing = (spark.read.format("binaryFile").load(folder).select("path", "modificationTime", "length")
                .withColumn("file_name", F.element_at(F.split("path", "/"), -1))
@@ -52,38 +53,36 @@ def land_folder(spark: SparkSession, folder: str, file_ids: DataFrame | None = N
         listing = listing.join(broadcast_if_small(file_ids.select("file_name", "file_id")), "file_name")
     else:
         listing = listing.withColumn("file_id", F.xxhash64("path"))
-    listing = listing.withColumn("role", cat.file_role(F.col("file_name"), "other"))
-    # Decode every workbook once and land its cells as Parquet; every later
-    # step (headers, lines, card, size checks) reads that table instead of
+    # Decode every workbook once and land what it holds as Parquet: exports as
+    # rows, rate cards as cells.  Every later step reads those tables instead of
     # decoding the files again, and the lineage back to the files is cut.
+    def landed(role: str, decode) -> DataFrame:
+        path = f"{staged}/{role}"
+        files = xlsx.workbook_files(spark, folder, lambda n: cat.is_input_file(n) & (cat.file_role(n, "other") == role))
+        decode(files).write.parquet(path)
+        return spark.read.parquet(path)
+
     staged = work_dir(spark, "workbook-cells")
-    (xlsx.read_workbooks(spark, folder, cat.is_input_file)
-     .write.mode("overwrite").parquet(staged))
-    cells = spark.read.parquet(staged).join(
-        listing.select("path", "file_id", "role", "modificationTime"), "path")
-    good = cells.filter(F.col("error").isNull())
-
-    exports = good.filter(F.col("role") == "export")
-    header = (exports.filter((F.col("sheet_no") == 1) & (F.col("row_no") == 1))
-              .groupBy("file_id").agg(F.sort_array(F.collect_list(F.struct("col_no", "cell_text"))).alias("_h"))
-              .select("file_id", F.transform("_h", lambda x: x["cell_text"]).alias("header")))
-    files = listing.join(header, "file_id", "left").select(
+    named = listing.select("path", "file_id", "modificationTime")
+    rows = landed("export", lambda files: xlsx.sheet_records(files, list(EXPORT_COLUMNS)))
+    header = rows.filter(F.col("header").isNotNull()).select("path", "header")
+    files = listing.join(header, "path", "left").select(
         "file_id", F.lit(folder).alias("folder"), "file_name",
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("length").alias("size_bytes"), "header")
-
-    table = xlsx.sheet_table(exports.drop("file_id", "role", "modificationTime"), list(EXPORT_COLUMNS))
-    table = table.join(listing.select("path", "file_id", "modificationTime"), "path")
-    lines = table.select(
+    lines = rows.filter(F.col("header").isNull() & F.col("error").isNull()).join(named, "path").select(
         "file_id", "row_no",
         *[(F.col(h).try_cast("timestamp_ntz") if c in _TIMESTAMPS else F.col(h)).alias(c)
           for h, c in EXPORT_COLUMNS.items()],
         F.col("modificationTime").cast("timestamp_ntz").alias("loaded_at"))
 
-    cards = good.filter(F.col("role") == "card")
+    cells = landed("card", xlsx.workbook_cells)
+    others = landed("other", xlsx.workbook_cells)
+    cards = cells.filter(F.col("error").isNull()).join(named, "path")
     sheets = cards.select("file_id", "sheet_no", "sheet_name").distinct()
     card_cells = cards.select("file_id", "sheet_no", "row_no", "col_no", "cell_ref", "cell_text", "cell_num")
-    unreadable = cells.filter(F.col("error").isNotNull()).select("path", "error")
+    unreadable = reduce(DataFrame.union, [t.filter(F.col("error").isNotNull()).select("path", "error")
+                                          for t in (rows, cells, others)]).join(named, "path", "left_semi")
     return FolderTables(files, lines, sheets, card_cells, unreadable)
 
 
