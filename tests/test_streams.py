@@ -33,3 +33,13 @@ def test_rows_that_land_before_their_header_count_once_it_is_catalogued(spark, d
     want = jobs.compliance_summary(spark, t.base_dir)
     ok, why = same_rows(rows_of_spark(summary.select(*want.columns)), rows_of_spark(want))
     assert ok, why
+
+
+def test_a_micro_batch_adds_one_file_per_export(spark):
+    root = work_dir(spark, "few-files")
+    lines = spark.range(400).select((F.col("id") % 4).alias("file_id"), F.col("id").alias("row_no"),
+                                    *[F.lit("x").alias(c) for c in st.STREAM_COLUMNS[2:]])
+    lines.write.parquet(f"{root}/landing")
+    st.start_ingest(spark, f"{root}/landing", lines.schema, f"{root}/rows", f"{root}/ingest").awaitTermination()
+    rows = spark.read.parquet(f"{root}/rows")
+    assert rows.count() == 400 and len(rows.inputFiles()) == 4
