@@ -67,12 +67,14 @@ def sender_forms(lines: DataFrame, sender: Sequence[str], dates: Sequence[str])
     return counts.select(*sender, F.when(most > 0, F.when(unclear, F.lit(DOUBTFUL)).otherwise(first)).alias("form"))
 
 
-def read_dates(lines: DataFrame, sender: Sequence[str], dates: Sequence[str]) -> DataFrame:
+def read_dates(lines: DataFrame, sender: Sequence[str], dates: Sequence[str], forms: DataFrame | None = None) -> DataFrame:
     """`lines` with the text columns `dates` as dates, and `form`, the form of their sender.
 
+    `forms` is what ``sender_forms`` gave for these lines, if it is known already.
+
     Texts that are no date in that form are null, as are all dates of a doubtful
     sender. Null is a value like any other in the columns that name the sender."""
-    forms = sender_forms(lines, sender, dates).withColumnsRenamed({s: f"_{s}" for s in sender})
+    forms = (forms or sender_forms(lines, sender, dates)).withColumnsRenamed({s: f"_{s}" for s in sender})
     of_sender = reduce(Column.__and__, [_same(F.col(s), F.col(f"_{s}")) for s in sender])
     joined = lines.join(broadcast_if_small(forms), of_sender, "left").drop(*[f"_{s}" for s in sender])
 

@@ -34,3 +34,10 @@ def test_each_sender_is_read_in_one_form(read, name):
     for n, pair in enumerate(want):
         r = read[None if name == "year first" else name, n]
         assert (r.form, r.a, r.b) == (form, *(d and dt.date.fromisoformat(d) for d in pair))
+
+
+def test_forms_that_are_known_are_not_decided_again(spark):
+    lines = spark.createDataFrame([("a", "1/7/2026"), ("b", "2026-07-01")], "sender string, day string")
+    forms = spark.createDataFrame([("a", "month_first"), ("b", "iso")], "sender string, form string")
+    got = dates.read_dates(lines, ["sender"], ["day"], forms).orderBy("sender").collect()
+    assert [(r.day.isoformat(), r.form) for r in got] == [("2026-01-07", "month_first"), ("2026-07-01", "iso")]
