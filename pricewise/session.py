@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return df
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for a while, except those that the session has set itself."""
+    own = spark.conf.getAll
+    added = {name: value for name, value in settings.items() if name not in own}
+    for name, value in added.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in added:
+            spark.conf.unset(name)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for this run's intermediate tables.
 

@@ -43,3 +43,19 @@ def test_a_micro_batch_adds_one_file_per_export(spark):
     st.start_ingest(spark, f"{root}/landing", lines.schema, f"{root}/rows", f"{root}/ingest").awaitTermination()
     rows = spark.read.parquet(f"{root}/rows")
     assert rows.count() == 400 and len(rows.inputFiles()) == 4
+
+
+def test_keys_of_ingested_rows_lie_on_disk_and_outlast_a_restart(spark):
+    root = work_dir(spark, "keys-on-disk")
+    lines = spark.range(100).select(F.lit(1).alias("file_id"), F.col("id").alias("row_no"),
+                                    *[F.lit("x").alias(c) for c in st.STREAM_COLUMNS[2:]])
+    settings = dict(spark.conf.getAll)
+    for landed in (lines.filter("row_no < 60"), lines.filter("row_no >= 40")):
+        landed.write.mode("append").parquet(f"{root}/landing")
+        query = st.start_ingest(spark, f"{root}/landing", lines.schema, f"{root}/rows", f"{root}/ingest")
+        query.awaitTermination()
+        metrics = query.lastProgress["stateOperators"][0]["customMetrics"]
+        assert any(name.startswith("rocksdb") for name in metrics)
+    assert dict(spark.conf.getAll) == settings
+    rows = spark.read.parquet(f"{root}/rows")
+    assert rows.count() == rows.select("row_no").distinct().count() == 100
