@@ -10,6 +10,7 @@ from pricewise import jobs
 from pricewise.functions import cells as fc
 from pricewise.operators import summary as sm
 from pricewise.plans import audit as au
+from pricewise.plans import runs
 from pricewise.sources.tables import Tables
 
 SET = "sf0.01"
@@ -76,8 +77,11 @@ def test_audit_plans_run_without_python_or_cartesian_products(spark, data_dir):
             assert bad not in plan, f"{name} plan has {bad}"
 
 
-def test_scope_filters_reach_the_scan(spark, data_dir):
-    plan = _plan(jobs.audit_by_period(spark, f"{data_dir}/{SET}"))
+def test_scope_filters_reach_the_scan(spark, data_dir, monkeypatch):
+    written, audit_detail = [], runs.audit_detail
+    monkeypatch.setattr(runs, "audit_detail", lambda *a, **k: written.append(audit_detail(*a, **k)) or written[-1])
+    jobs.audit_by_period(spark, f"{data_dir}/{SET}")
+    plan = _plan(written[0])  # the job returns what it read back, so look at what it wrote
     scans = [part for part in plan.split("FileScan")[1:] if "promo_lines" in part.split("ReadSchema")[0]]
     assert scans and all("PushedFilters: [" in part and "GreaterThanOrEqual(instore_start" in part
                          for part in scans)
