@@ -126,13 +126,22 @@ def expand(symbols: np.ndarray, base: int, pairs: np.ndarray) -> np.ndarray:
     return symbols.astype(np.uint32)
 
 
+def expand_all(symbols: np.ndarray, base: int, pairs: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The same for many symbols: each new symbol is expanded once, then copied to its places."""
+    ids = np.concatenate((np.arange(base, dtype=np.uint32), expand(np.arange(base, base + len(pairs)), base, pairs)))
+    sizes = np.concatenate((np.ones(base, np.int64), sizes))
+    starts, lengths = (np.cumsum(sizes) - sizes)[symbols], sizes[symbols]
+    at = np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+    return ids[at + np.arange(len(at))]
+
+
 class Block:
     """One block read back; `ids` decodes one document without the others."""
 
     def __init__(self, row: dict) -> None:
         self.doc_ids, self.lengths = np.frombuffer(row["doc_ids"], "<i8"), np.frombuffer(row["lengths"], "<u4")
         self.base, self.pairs = row["base"], np.frombuffer(row["pairs"], "<u4").reshape(-1, 2).astype(np.int64)
-        sizes = np.frombuffer(row["sizes"], "<u4")
+        self.sizes = sizes = np.frombuffer(row["sizes"], "<u4")
         wide = self.base + len(sizes) > 1 << 16
         self.symbols = np.frombuffer(row["symbols"], "<u4" if wide else "<u2")
         ends = np.cumsum(np.concatenate((np.ones(self.base, np.int64), sizes))[self.symbols])
@@ -165,28 +174,31 @@ class Words(dict):
 
     def __init__(self, tokenizer) -> None:
         super().__init__()
-        self.tokenizer, self.model, self.stems = tokenizer, tokenizer.model, {}
+        self.tokenizer, self.model = tokenizer, tokenizer.model
         letters = [c for c in map(chr, range(LATIN_END)) if c.isalpha() and c == c.lower()]
         self.spelling = {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters}
 
     def __missing__(self, word: str) -> bytes:
         stem = word.rstrip(string.punctuation)
         low = stem.lower()
-        if low.isalnum() and max(low) < chr(LATIN_END):
-            ids = self.part(low) + self.part(word[len(stem):]) if len(stem) < len(word) else self.part(low)
+        if low.isalnum() and (low.isascii() or max(low) < chr(LATIN_END)):
+            ids = self.part(low)
+            if len(stem) < len(word):
+                ids += self.part(word[len(stem):])
         else:
             ids = self.part(word)
         self[word] = ids
         return ids
 
     def part(self, text: str) -> bytes:
-        ids = self.stems.get(text)
+        ids = self.get(text)
         if ids is None:
-            if text.isalpha() and self.spelling.keys() >= set(map(ord, text)):
-                found = [token.id for token in self.model.tokenize(text.translate(self.spelling))]
+            if text.isalpha() and (text.isascii() and text.islower() or self.spelling.keys() >= set(map(ord, text))):
+                spelled = text if text.isascii() else text.translate(self.spelling)
+                found = [token.id for token in self.model.tokenize(spelled)]
             else:
                 found = self.tokenizer.encode(text, add_special_tokens=False).ids
-            ids = self.stems[text] = array("I", found).tobytes()
+            ids = self[text] = array("I", found).tobytes()
         return ids
 
 
@@ -207,9 +219,8 @@ class Encoder:
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         if self.words is None:
             return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        for known in (self.words, self.words.stems):
-            if len(known) > CACHED_WORDS:
-                known.clear()
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
         return [np.frombuffer(b"".join(map(self.words.__getitem__, t.replace("\n", " ").split(" "))), np.uint32)
                 for t in texts]
 
@@ -245,7 +256,7 @@ def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
         for row in b.to_pylist():
             block = Block(row)
-            ids = expand(block.symbols, block.base, block.pairs).astype("<u4")  # all documents of the block at once
+            ids = expand_all(block.symbols, block.base, block.pairs, block.sizes).astype("<u4")
             sums = [zlib.crc32(ids[a:a + n]) for a, n in zip(block.starts.tolist(), block.lengths.tolist())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([None if d == NO_ID else d for d in block.doc_ids.tolist()], pa.int64()),

@@ -133,6 +133,12 @@ def test_words_encode_apart_as_they_do_in_texts():
     assert all(np.array_equal(a, b) for a, b in zip(by_word, whole))
 
 
+def test_a_lower_case_word_is_encoded_and_kept_once():
+    words = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), True).words
+    assert words["Tree,"] == words["tree"] + words[","] and words["tree"] is words["TREE"]
+    assert set(words) == {"Tree,", "tree", ",", "TREE"}
+
+
 def test_pairs_are_replaced_until_none_is_frequent():
     r = np.random.default_rng(3)
     phrase = r.integers(2, 300, 40)
@@ -140,6 +146,7 @@ def test_pairs_are_replaced_until_none_is_frequent():
     for high in (0, 70_000):  # also symbols of more than 16 bits
         base, pairs, symbols = token_files.compress(ids + np.uint32(high), 1 + high)
         assert (token_files.expand(symbols, base, pairs) == ids + high).all()
+        assert (token_files.expand_all(symbols, base, pairs, token_files.expansion_sizes(base, pairs)) == ids + high).all()
         found, counts = np.unique(np.c_[symbols[:-1], symbols[1:]], axis=0, return_counts=True)
         closing = token_files.expansion_sizes(base, pairs) > 0
         last = {base + n for n, right in enumerate(pairs[:, 1].tolist()) if token_files.expand(np.array([right]), base, pairs)[-1] == 1 + high}
