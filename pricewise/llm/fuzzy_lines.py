@@ -24,6 +24,7 @@ SHINGLE_CHARS = 5  # a changed letter costs as many shingles; at 0.8 lines of 49
 LEAST_SIMILARITY = 0.8
 BANDS, ROWS = 13, 5
 SLICE_BYTES = 1 << 17  # lines worked on at once; their shingles fit a processor's cache
+KEY_BITS = np.uint64(0xFFFFFFFFFF000000)  # zeros take no room in a shuffle; lines that meet by chance are compared and parted
 SKETCH_BITS = 2048
 FEW_LINES = 32  # up to so many lines of a bucket are compared one by one
 MULTIPLIERS = np.random.default_rng(11).integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
@@ -80,6 +81,7 @@ def _bands(chars: int):
             for row in range(ROWS):
                 keys = (keys ^ values[:, :, row]) * np.uint64(0x9E3779B97F4A7C15)
                 keys ^= keys >> np.uint64(32)
+            keys &= KEY_BITS
             yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)),
                                               pa.array(np.repeat(b.column(0).to_numpy(), BANDS))], ["key", "line_id"])
     return run

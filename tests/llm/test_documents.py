@@ -254,6 +254,13 @@ def test_notices_give_the_license_and_version_that_are_named(text, found):
     assert sorted(next(licenses._scan(known)([batch])).to_pydict()["license"]) == found
 
 
+def test_keys_of_lines_take_five_bytes_and_still_tell_lines_apart():
+    lines = pa.RecordBatch.from_arrays([pa.array(range(2000)), pa.array([f"{n % 1000} is line {n % 1000}" for n in range(2000)])], ["line_id", "line"])
+    keys = np.concatenate([b.column(0).to_numpy() for b in fuzzy_lines._bands(5)([lines])]).reshape(2000, -1)
+    assert not (keys & 0xFFFFFF).any() and (keys[:1000] == keys[1000:]).all()
+    assert len(np.unique(keys[:1000], axis=0)) == 1000
+
+
 def test_large_buckets_of_lines_are_joined_as_all_their_pairs_would():
     rng = np.random.default_rng(5)
     words = ["".join(rng.choice(list("abcdefgh"), 5)) for _ in range(300)]  # made up for the test
