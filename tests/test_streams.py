@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from pricewise import jobs
@@ -59,3 +61,28 @@ def test_keys_of_ingested_rows_lie_on_disk_and_outlast_a_restart(spark):
     assert dict(spark.conf.getAll) == settings
     rows = spark.read.parquet(f"{root}/rows")
     assert rows.count() == rows.select("row_no").distinct().count() == 100
+
+
+def test_removing_repeats_takes_one_state_entry_per_export(spark):
+    root = work_dir(spark, "few-entries")
+    lines = spark.range(300).select((F.col("id") % 3).alias("file_id"), F.col("id").alias("row_no"),
+                                    *[F.lit("x").alias(c) for c in st.STREAM_COLUMNS[2:]])
+    lines.write.parquet(f"{root}/landing")
+    query = st.start_ingest(spark, f"{root}/landing", lines.schema, f"{root}/rows", f"{root}/ingest")
+    query.awaitTermination()
+    assert sum(s["numRowsUpdated"] for p in query.recentProgress for s in p["stateOperators"]) == 3
+
+
+def test_removing_repeats_keeps_odd_values(spark):
+    root = work_dir(spark, "odd-values")
+    far = dt.datetime(9999, 12, 31, 23, 59, 59, 123456)
+    keys = [(2**62 + 1, 5), (2**62 + 1, 5 + st.ROWS_PER_ENTRY), (2**62 + 1, None), (None, 5), (None, None), (7, 2**60 + 1)]
+    schema = ", ".join(["file_id bigint, row_no bigint", *[
+        f"{c} {'timestamp_ntz' if c in ('instore_start', 'instore_end', 'loaded_at') else 'string'}"
+        for c in st.STREAM_COLUMNS[2:]]])
+    lines = spark.createDataFrame([(*key, "", None, "ไทย", "b", "g", far, None, "d", "1.50", None, far) for key in keys], schema)
+    for _ in range(2):
+        lines.union(lines).write.mode("append").parquet(f"{root}/landing")
+        st.start_ingest(spark, f"{root}/landing", lines.schema, f"{root}/rows", f"{root}/ingest").awaitTermination()
+    rows = spark.read.parquet(f"{root}/rows").select(*lines.columns)
+    assert sorted(map(str, rows.collect())) == sorted(map(str, lines.collect()))
